@@ -306,3 +306,45 @@ def recent_severe_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ordered_mart_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The repair-time mart written, read back and served in month order."""
     return dashboard.ordered_mart_read(mart_mttr(spark, tables_dir))
+
+
+# -- raw-table marts --------------------------------------------------------------
+def _stamped_mart(spark, name, build, t, run_ts, *inputs):
+    from fleetlens.functions.runs import resolve_run_ts
+    from pyspark.sql import functions as F
+
+    stamp = resolve_run_ts(run_ts, *inputs)
+    mart = build(t)
+    stored = _write_and_read(_store(spark, name), name, mart.withColumn("updated_at", F.lit(stamp).cast("timestamp")))
+    return stored
+
+
+def raw_mart_mttr_by_component(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    """Repair hours per component, severity and month from raw repairs; replaced and stamped."""
+    t = _tables(spark, tables_dir)
+    return _stamped_mart(
+        spark, "mart_mttr_by_component", build_raw_mart_mttr_by_component, t, run_ts, t.repair_logs
+    ).drop("updated_at")
+
+
+def raw_mart_failure_rates(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    """Unresolved share per vehicle, component and month from raw faults; replaced and stamped."""
+    t = _tables(spark, tables_dir)
+    return _stamped_mart(
+        spark, "mart_failure_rates", build_raw_mart_failure_rates, t, run_ts, t.fault_codes
+    ).drop("updated_at")
+
+
+def raw_mart_vehicle_health(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    """Battery means with the month's faults and true repair cost; replaced and stamped."""
+    t = _tables(spark, tables_dir)
+    return _stamped_mart(
+        spark, "mart_vehicle_health", build_raw_mart_vehicle_health, t, run_ts,
+        t.telemetry, t.fault_codes, t.repair_logs,
+    ).drop("updated_at")
+
+
+def materialize_mart(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    """Rebuild the raw failure-rate mart as a new version and switch readers to it."""
+    t = _tables(spark, tables_dir)
+    return _stamped_mart(spark, "mart_failure_rates", build_raw_mart_failure_rates, t, run_ts, t.fault_codes)
