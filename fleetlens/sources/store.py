@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -47,6 +46,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._ensured: set[str] = set()
+        self._committed: set[str] = set()
 
     # -- paths -------------------------------------------------------------
     def _table_dir(self, name: str) -> str:
@@ -73,15 +74,26 @@ class TableStore:
         pointer = self.spark.createDataFrame(
             [(seq, path, rows)], "seq long, path string, rows long"
         ).withColumn("committed_at", F.current_timestamp())
-        pointer.coalesce(1).write.mode("append").parquet(self._manifest(name))
+        self.append(f"{name}/_manifest", pointer.select(*MANIFEST_SCHEMA.names).coalesce(1))
+        self._committed.add(name)
         return WriteResult(name, rows, path, True)
 
+    def has_version(self, name: str) -> bool:
+        """Whether ``name`` has a committed version (checked without probing paths)."""
+        if name not in self._committed:
+            self.ensure(f"{name}/_manifest", MANIFEST_SCHEMA)
+            if self._manifest_rows(name).limit(1).count():
+                self._committed.add(name)
+        return name in self._committed
+
+    def _manifest_rows(self, name: str) -> DataFrame:
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest(name))
+
     def latest_path(self, name: str) -> str | None:
         """Path of the newest committed version, or None."""
-        try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest(name))
-        except AnalysisException:
+        if not self.has_version(name):
             return None
+        manifest = self._manifest_rows(name)
         row = manifest.agg(F.max_by("path", "seq").alias("path")).first()
         return None if row is None else row["path"]
 
@@ -94,17 +106,34 @@ class TableStore:
         return reader.parquet(path)
 
     # -- appended tables -----------------------------------------------------
-    def append(self, name: str, df: DataFrame) -> int:
-        """Append rows to ``name``; returns the number of rows appended."""
-        obs = Observation(f"append_{name}_{time.time_ns()}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
-            self._table_dir(name)
-        )
-        return int(obs.get["rows"])
+    def append(self, name: str, df: DataFrame) -> tuple[int, str]:
+        """Append rows to ``name`` as one immutable batch folder.
+
+        Returns the number of rows and the batch path, so the caller can read
+        back exactly what this append added.
+        """
+        seq = time.time_ns()
+        path = f"{self._table_dir(name)}/batch={seq}"
+        obs = Observation(f"append_{name}_{seq}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        return int(obs.get["rows"]), path
+
+    def read_batch(self, path: str, schema: T.StructType) -> DataFrame:
+        """The rows of one append."""
+        return self.spark.read.schema(schema).parquet(path)
+
+    def ensure(self, name: str, schema: T.StructType) -> None:
+        """Create an appended table by appending an empty batch, once per store object.
+
+        Reading then never probes a missing path, and an existing table is
+        left as it is.
+        """
+        if name not in self._ensured:
+            self.append(name, self.spark.createDataFrame([], schema))
+            self._ensured.add(name)
 
     def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
         """All rows appended to ``name`` so far (empty if none yet)."""
-        try:
-            return self.spark.read.schema(schema).parquet(self._table_dir(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        self.ensure(name, schema)
+        df = self.spark.read.parquet(self._table_dir(name))
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
