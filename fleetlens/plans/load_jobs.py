@@ -12,11 +12,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlens import schemas
 from fleetlens.functions.runs import resolve_run_ts
-from fleetlens.operators import loads
+from fleetlens.operators import landing_load, loads
 from fleetlens.plans.jobs import _store, _tables
 from fleetlens.sources import landing
 from fleetlens.sources.store import TableStore
@@ -210,48 +209,10 @@ def coerce_types(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | Non
     return typed.drop("file_name", "line_no")
 
 
-def load_landing_files(spark: SparkSession, records: DataFrame, store: TableStore, run_ts: dt.datetime) -> DataFrame:
-    """Parse every delivered file once, append typed rows, quarantine and dead-letter.
-
-    Returns the per-source summary. Files already recorded as read in the
-    store are skipped, so a replay or a re-delivery adds nothing.
-    """
-    read_before = store.read_appended("files_read", FILES_READ)
-    firsts = landing.first_deliveries(records).join(read_before.select("file_name"), "file_name", "left_anti")
-    store.write_version("delivery", firsts, keep_when_empty=False)
-    batch = store.read("delivery")
-    for source, (_, layout, _) in landing.SOURCES.items():
-        parsed = landing.parse_source(batch, source)
-        store.write_version(f"parsed_{source}", parsed, keep_when_empty=False)
-        parsed = store.read(f"parsed_{source}")
-        store.append("quarantine", landing.corrupt_lines(parsed, source))
-        bad = parsed.where(F.col("_ok") & (F.col("bad_fields") > 0)).select(
-            "record_id", "file_name", "line_no", "body", "landed_at"
-        )
-        loads.append_dead_letters(store, loads.dead_letter_records(bad, source, "record_id", "unparseable value", run_ts))
-        store.append(f"landed_{source}", landing.typed_rows(parsed, source))
-    store.append(
-        "files_read",
-        batch.groupBy("file_name", "source").agg(F.min("landed_at").alias("landed_at"))
-        .withColumn("read_at", F.lit(run_ts).cast("timestamp")),
-    )
-    return landing.landing_summary(batch)
-
-
-FILES_READ = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("read_at", T.TimestampType()),
-    ]
-)
-
-
 def landing_file_load(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Load every delivered landing file into typed tables and report per source."""
     t = _tables(spark, tables_dir)
     stamp = resolve_run_ts(run_ts, t.landing_records)
     store = _store(spark, "landing_file_load")
-    load_landing_files(spark, t.landing_records, store, stamp)
-    return landing.landing_summary(landing.first_deliveries(t.landing_records))
+    landing_load.load_landing_files(store, t.landing_records, stamp)
+    return landing_load.stored_summary(store)
