@@ -34,3 +34,32 @@ def test_query_matches_sql(spark, folder, name):
     got = spark_rows(job(spark, folder))
     want = duck_rows(duck(folder), check_sql("fleetlens.operators", name))
     assert_same_rows(got, want, ordered=name in ORDERED)
+
+
+PLAN_QUERIES = {
+    "quality_jobs": [
+        "check_not_null", "raw_checks_suite", "contract_suites", "quality_gate", "check_accepted_values",
+        "check_range", "check_positive", "check_column_order", "check_row_count", "check_unique", "enforce_keys",
+        "table_row_counts", "check_repairs_reference_resolved",
+    ],
+    "load_jobs": [
+        "full_load_fault_codes", "full_load_repair_logs", "full_load_telemetry", "full_load_vehicles",
+        "incremental_fault_load", "incremental_repair_load", "incremental_telemetry_load",
+        "incremental_vehicle_load", "advance_watermark", "watermark_status", "newer_than_watermark",
+        "split_valid_rows", "late_row_report",
+    ],
+    "forecast_jobs": ["fault_series", "forecast_linear", "risk_tier", "mart_failure_forecast", "risk_summary"],
+    "pipelines": ["model_build_marts"],
+    "jobs": ["materialize_mart"],
+}
+PLAN_CASES = [(module, name) for module, names in PLAN_QUERIES.items() for name in names]
+
+
+@pytest.mark.parametrize("module,name", PLAN_CASES)
+def test_plan_matches_sql(spark, folder, module, name):
+    import importlib
+
+    job = getattr(importlib.import_module(f"fleetlens.plans.{module}"), name)
+    got = spark_rows(job(spark, folder))
+    want = duck_rows(duck(folder), check_sql("fleetlens.plans", name))
+    assert_same_rows(got, want, ordered=name == "watermark_status")
