@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,22 +76,25 @@ def completed_years(start_date: Column, ts: Column) -> Column:
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str = "landed_at") -> DataFrame:
     """One row per key: the one with the greatest ``order_col``.
 
-    A hash aggregate with ``max_by`` keeps one candidate per key in each map
-    task before the shuffle, so repeated keys are collapsed map-side.
+    ``row_number()`` over a window partitioned by the key is one hash
+    exchange and one sort; Spark's window group limit keeps only the first
+    row per key within each map task before the exchange, and columns that no
+    later step reads are pruned from the scan. (A ``max_by`` over a struct of
+    all columns would instead need a sort-based aggregate on both sides of
+    the exchange and would read every column.)
     """
-    return _pick_per_key(df, key, order_col, F.max_by)
+    return _pick_per_key(df, key, F.col(order_col).desc_nulls_last())
 
 
 def earliest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str = "landed_at") -> DataFrame:
     """One row per key: the one with the smallest ``order_col``."""
-    return _pick_per_key(df, key, order_col, F.min_by)
+    return _pick_per_key(df, key, F.col(order_col).asc_nulls_last())
 
 
-def _pick_per_key(df, key, order_col, pick) -> DataFrame:
+def _pick_per_key(df: DataFrame, key, ordering: Column) -> DataFrame:
     keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(pick(F.struct(*rest), F.col(order_col)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*df.columns)
+    per_key = Window.partitionBy(*keys).orderBy(ordering)
+    return df.withColumn("_pick", F.row_number().over(per_key)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def in_set(col: str | Column, values: Sequence[str]) -> Column:

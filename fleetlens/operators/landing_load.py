@@ -65,8 +65,9 @@ def load_landing_files(store: TableStore, records: DataFrame, run_ts: dt.datetim
     store.write_version("delivery", fresh, keep_when_empty=False)
     batch = store.read("delivery")
     for source in landing.SOURCES:
-        store.write_version(f"parsed_{source}", landing.parse_source(batch, source), keep_when_empty=False)
-        parsed = store.read(f"parsed_{source}")
+        # Parsed lines feed three outputs; the delivery they come from is
+        # stored, so caching them is enough to parse each line once.
+        parsed = landing.parse_source(batch, source).persist()
         store.append("quarantine", landing.corrupt_lines(parsed, source))
         bad = parsed.where(F.col("_ok") & (F.col("bad_fields") > 0)).select(
             "record_id", "file_name", "line_no", "body", "landed_at"
@@ -75,6 +76,7 @@ def load_landing_files(store: TableStore, records: DataFrame, run_ts: dt.datetim
             store, loads.dead_letter_records(bad, source, "record_id", "unparseable value", run_ts)
         )
         store.append(f"landed_{source}", landing.typed_rows(parsed, source))
+        parsed.unpersist()
     files, _ = store.append(
         "files_read",
         batch.groupBy("file_name", "source")

@@ -173,8 +173,15 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str,
                         keep_when_empty=False)
     views = dashboard_views(faults, store.read("repairs"), store.read("telemetry_monthly"),
                             store.read("mart_anomaly_alerts"), selection)
-    report = []
+    # All views go to one serving table of (view, row as JSON) in a single
+    # write, so Spark runs them as one job over the shared, stored inputs.
+    served = None
     for name, df in views.items():
-        result = store.write_version(name, df, keep_when_empty=False)
-        report.append((name, result.rows))
-    return spark.createDataFrame(report, "view string, rows long")
+        rows = df.select(F.lit(name).alias("view"), F.to_json(F.struct(*df.columns)).alias("row"))
+        served = rows if served is None else served.unionByName(rows)
+    store.write_version("dashboard_views", served, keep_when_empty=False)
+    counted = store.read("dashboard_views").groupBy("view").agg(F.count(F.lit(1)).alias("rows"))
+    order = spark.createDataFrame([(n, i) for i, n in enumerate(views)], "view string, _pos int")
+    return order.join(counted, "view", "left").select(
+        "view", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows")
+    ).orderBy("_pos")

@@ -48,6 +48,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._ensured: set[str] = set()
         self._committed: set[str] = set()
+        self._latest: dict[str, str] = {}
 
     # -- paths -------------------------------------------------------------
     def _table_dir(self, name: str) -> str:
@@ -76,6 +77,7 @@ class TableStore:
         ).withColumn("committed_at", F.current_timestamp())
         self.append(f"{name}/_manifest", pointer.select(*MANIFEST_SCHEMA.names).coalesce(1))
         self._committed.add(name)
+        self._latest[name] = path
         return WriteResult(name, rows, path, True)
 
     def has_version(self, name: str) -> bool:
@@ -90,7 +92,14 @@ class TableStore:
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest(name))
 
     def latest_path(self, name: str) -> str | None:
-        """Path of the newest committed version, or None."""
+        """Path of the newest committed version, or None.
+
+        A version committed through this store object is remembered, so
+        reading it back needs no manifest lookup; other versions (written by
+        an earlier run) are found in the manifest.
+        """
+        if name in self._latest:
+            return self._latest[name]
         if not self.has_version(name):
             return None
         manifest = self._manifest_rows(name)
