@@ -31,10 +31,11 @@ def round_quotient(num: Column, den: Column, places: int) -> Column:
     n = num.cast(dec0)
     d = den.cast(dec0)
     scale = F.lit(10**places).cast(dec0)
-    two_d = (F.lit(2).cast(dec0) * F.abs(d)).cast(dec0)
+    two_d = F.when(d != 0, (F.lit(2).cast(dec0) * F.abs(d)).cast(dec0))
     twice = (F.lit(2).cast(dec0) * F.abs(n) * scale + F.abs(d)).cast(dec0)
-    # ``div`` is Spark's integral division: the truncated quotient as a long
-    magnitude = F.call_function("div", twice, F.when(two_d != 0, two_d)).cast(dec0)
+    # floor(twice / two_d) for non-negative integers, exactly: subtracting the
+    # remainder leaves a multiple of two_d, so the decimal division is exact
+    magnitude = ((twice - twice % two_d) / two_d).cast(dec0)
     signed = F.when(F.signum(n) * F.signum(d) < 0, -magnitude).otherwise(magnitude)
     return (signed / scale).cast(T.DecimalType(38 - places, places))
 
