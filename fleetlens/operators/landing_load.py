@@ -64,19 +64,24 @@ def load_landing_files(store: TableStore, records: DataFrame, run_ts: dt.datetim
     fresh = landing.first_deliveries(records).join(read_before, "file_name", "left_anti")
     store.write_version("delivery", fresh, keep_when_empty=False)
     batch = store.read("delivery")
-    for source in landing.SOURCES:
-        # Parsed lines feed three outputs; the delivery they come from is
-        # stored, so caching them is enough to parse each line once.
-        parsed = landing.parse_source(batch, source).persist()
-        store.append("quarantine", landing.corrupt_lines(parsed, source))
-        bad = parsed.where(F.col("_ok") & (F.col("bad_fields") > 0)).select(
+    # Parsed lines feed three outputs; the delivery they come from is stored,
+    # so caching them is enough to parse each line once.
+    parsed = {source: landing.parse_source(batch, source).persist() for source in landing.SOURCES}
+    corrupt = None
+    unparseable = None
+    for source, lines in parsed.items():
+        bad = lines.where(F.col("_ok") & (F.col("bad_fields") > 0)).select(
             "record_id", "file_name", "line_no", "body", "landed_at"
         )
-        loads.append_dead_letters(
-            store, loads.dead_letter_records(bad, source, "record_id", "unparseable value", run_ts)
-        )
-        store.append(f"landed_{source}", landing.typed_rows(parsed, source))
-        parsed.unpersist()
+        letters = loads.dead_letter_records(bad, source, "record_id", "unparseable value", run_ts)
+        quarantined = landing.corrupt_lines(lines, source)
+        corrupt = quarantined if corrupt is None else corrupt.unionByName(quarantined)
+        unparseable = letters if unparseable is None else unparseable.unionByName(letters)
+    store.append("quarantine", corrupt)
+    loads.append_dead_letters(store, unparseable)
+    for source, lines in parsed.items():
+        store.append(f"landed_{source}", landing.typed_rows(lines, source))
+        lines.unpersist()
     files, _ = store.append(
         "files_read",
         batch.groupBy("file_name", "source")

@@ -54,10 +54,15 @@ def stg_vehicles(vehicles: DataFrame) -> DataFrame:
 
 def stg_fault_codes(fault_codes: DataFrame) -> DataFrame:
     """Faults with a vehicle and an exactly valid severity."""
+    return rename_staged_faults(
+        dedup_faults(fault_codes).where(F.col("vehicle_id").isNotNull() & in_set("severity", SEVERITIES))
+    )
+
+
+def rename_staged_faults(faults: DataFrame) -> DataFrame:
+    """The staged fault columns of one-row-per-id fault rows."""
     return (
-        dedup_faults(fault_codes)
-        .where(F.col("vehicle_id").isNotNull() & in_set("severity", SEVERITIES))
-        .select(
+        faults.select(
             "fault_id",
             "vehicle_id",
             "fault_code",

@@ -22,7 +22,7 @@ def _tables(spark: SparkSession, tables_dir: str) -> FleetTables:
 
 
 def _store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, new_run_dir(spark, job))
+    return TableStore(spark, new_run_dir(spark, job), fresh=True)
 
 
 def _write_and_read(store: TableStore, name: str, df: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.exprs import in_set
 from fleetlens.functions.runs import resolve_run_ts
+from fleetlens.schemas import SEVERITIES
 from fleetlens.operators import anomaly, dashboard, forecast, loads, marts, quality, staging
 from fleetlens.plans import forecast_jobs, load_jobs, quality_jobs
 from fleetlens.plans.jobs import _store, _tables
@@ -119,7 +121,7 @@ def publish_tables(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | N
     built = build_model_marts(spark, tables_dir, work)
     tables += [(name, built[name]) for name in ("mart_mttr", "mart_failure_rates", "mart_vehicle_health",
                                                  "mart_anomaly_alerts")]
-    serving = TableStore(spark, f"{work.root}/serving")
+    serving = TableStore(spark, f"{work.root}/serving", fresh=True)
     return loads.publish_tables(serving, tables)
 
 
@@ -155,31 +157,29 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str,
                       selection: dashboard.DashboardFilter = dashboard.DashboardFilter()) -> DataFrame:
     """Compute and store every dashboard view; returns ``(view, rows)``.
 
-    The one-row-per-id fault and repair tables and the two marts the views
-    read are written once, so each view reads compact inputs instead of
-    re-deduplicating the landed tables.
+    The one-row-per-id faults and repairs, the monthly telemetry summary and
+    the alerts are cached once and shared by all views; the views are then
+    written together as one serving table of (view, row as JSON), so Spark
+    runs them as a single job. The caches are rebuilt from the durable landed
+    files if an executor is lost.
     """
     t = _tables(spark, tables_dir)
     store = _store(spark, "dashboard_refresh")
-    store.write_version("faults", staging.dedup_faults(t.fault_codes), keep_when_empty=False)
-    store.write_version("repairs", staging.dedup_repairs(t.repair_logs), keep_when_empty=False)
-    store.write_version(
-        "telemetry_monthly", marts.telemetry_monthly(staging.stg_telemetry(t.telemetry)), keep_when_empty=False
-    )
-    faults = store.read("faults")
-    staged_faults = staging.stg_fault_codes(faults)
-    rates = marts.mart_failure_rates(staging.int_vehicle_faults(staged_faults, staging.stg_vehicles(t.vehicles)))
-    store.write_version("mart_anomaly_alerts", anomaly.mart_anomaly_alerts(anomaly.fault_zscores(rates)),
-                        keep_when_empty=False)
-    views = dashboard_views(faults, store.read("repairs"), store.read("telemetry_monthly"),
-                            store.read("mart_anomaly_alerts"), selection)
-    # All views go to one serving table of (view, row as JSON) in a single
-    # write, so Spark runs them as one job over the shared, stored inputs.
+    faults = staging.dedup_faults(t.fault_codes).persist()
+    repairs = staging.dedup_repairs(t.repair_logs).persist()
+    health = marts.telemetry_monthly(staging.stg_telemetry(t.telemetry)).persist()
+    staged_faults = faults.where(F.col("vehicle_id").isNotNull() & in_set("severity", SEVERITIES))
+    rates = marts.mart_failure_rates(staging.int_vehicle_faults(
+        staging.rename_staged_faults(staged_faults), staging.stg_vehicles(t.vehicles)))
+    alerts = anomaly.mart_anomaly_alerts(anomaly.fault_zscores(rates)).persist()
+    views = dashboard_views(faults, repairs, health, alerts, selection)
     served = None
     for name, df in views.items():
         rows = df.select(F.lit(name).alias("view"), F.to_json(F.struct(*df.columns)).alias("row"))
         served = rows if served is None else served.unionByName(rows)
     store.write_version("dashboard_views", served, keep_when_empty=False)
+    for cached in (faults, repairs, health, alerts):
+        cached.unpersist()
     counted = store.read("dashboard_views").groupBy("view").agg(F.count(F.lit(1)).alias("rows"))
     order = spark.createDataFrame([(n, i) for i, n in enumerate(views)], "view string, _pos int")
     return order.join(counted, "view", "left").select(

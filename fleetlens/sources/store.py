@@ -43,9 +43,13 @@ class WriteResult:
 class TableStore:
     """Tables under one root folder, shared by all executors."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh`` declares that ``root`` is a new folder made for this run,
+        so a table not written through this object does not exist yet and is
+        read as empty without touching storage."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fresh = fresh
         self._ensured: set[str] = set()
         self._committed: set[str] = set()
         self._latest: dict[str, str] = {}
@@ -82,7 +86,7 @@ class TableStore:
 
     def has_version(self, name: str) -> bool:
         """Whether ``name`` has a committed version (checked without probing paths)."""
-        if name not in self._committed:
+        if name not in self._committed and not self.fresh:
             self.ensure(f"{name}/_manifest", MANIFEST_SCHEMA)
             if self._manifest_rows(name).limit(1).count():
                 self._committed.add(name)
@@ -125,6 +129,7 @@ class TableStore:
         path = f"{self._table_dir(name)}/batch={seq}"
         obs = Observation(f"append_{name}_{seq}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self._ensured.add(name)
         return int(obs.get["rows"]), path
 
     def read_batch(self, path: str, schema: T.StructType) -> DataFrame:
@@ -143,6 +148,8 @@ class TableStore:
 
     def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
         """All rows appended to ``name`` so far (empty if none yet)."""
+        if self.fresh and name not in self._ensured:
+            return self.spark.createDataFrame([], schema)
         self.ensure(name, schema)
         df = self.spark.read.parquet(self._table_dir(name))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
