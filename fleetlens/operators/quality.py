@@ -176,15 +176,15 @@ def gate(report: DataFrame) -> DataFrame:
 
 
 def enforce_gate(gate_rows: DataFrame, strict: bool = False) -> bool:
-    """Warn on failing suites; raise in strict mode. Returns the overall verdict."""
+    """Warn on failing suites; raise in strict mode. Returns whether all rules passed."""
     rows = {r["suite"]: r for r in gate_rows.collect()}
-    verdict = bool(rows["all"]["success"]) if "all" in rows else True
+    all_passed = bool(rows["all"]["success"]) if "all" in rows else True
     for name, r in rows.items():
         if not r["success"]:
             log.warning("quality suite %s: %s of %s rules passed", name, r["passed"], r["evaluated"])
-    if strict and not verdict:
+    if strict and not all_passed:
         raise QualityFailure("quality gate failed")
-    return verdict
+    return all_passed
 
 
 # -- the rule sets ----------------------------------------------------------------

@@ -348,3 +348,21 @@ def materialize_mart(spark: SparkSession, tables_dir: str, run_ts=None) -> DataF
     """Rebuild the raw failure-rate mart as a new version and switch readers to it."""
     t = _tables(spark, tables_dir)
     return _stamped_mart(spark, "mart_failure_rates", build_raw_mart_failure_rates, t, run_ts, t.fault_codes)
+
+
+# -- service operations -------------------------------------------------------------
+def repair_backlog(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Unresolved, unrepaired faults per component and severity, aged to the data cut-off."""
+    from fleetlens.functions.runs import resolve_run_ts
+    from fleetlens.operators import service
+
+    t = _tables(spark, tables_dir)
+    stamp = resolve_run_ts(as_of, t.fault_codes, t.repair_logs)
+    return service.repair_backlog(staging.dedup_faults(t.fault_codes), staging.dedup_repairs(t.repair_logs), stamp)
+
+
+def technician_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair workload per technician and month."""
+    from fleetlens.operators import service
+
+    return service.technician_workload(staging.dedup_repairs(_tables(spark, tables_dir).repair_logs))

@@ -56,7 +56,7 @@ def contract_suites(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Raw checks and contracts rolled up per suite and overall.
 
-    The gate is written first; in strict mode a failing overall verdict then
+    The gate is written first; in strict mode a failing overall result then
     raises ``QualityFailure``.
     """
     tables = _landed(_tables(spark, tables_dir))

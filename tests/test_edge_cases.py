@@ -170,7 +170,9 @@ def test_upsert_is_idempotent_and_order_free(spark):
     once = loads.upsert_by_key(target, updates, "fault_id")
     twice = loads.upsert_by_key(once, updates, "fault_id")
     at_once = loads.upsert_by_key(table(spark, "fault_codes", []), table(spark, "fault_codes", rows), "fault_id")
-    as_set = lambda df: sorted(map(tuple, df.collect()))
+    def as_set(df):
+        return sorted(map(tuple, df.collect()))
+
     assert as_set(once) == as_set(twice) == as_set(at_once)
     assert {r["fault_id"]: r["resolved"] for r in once.collect()} == {"F1": True, "F2": True}
 
@@ -239,7 +241,9 @@ def test_short_series_get_status_rows_not_forecasts(spark):
 def test_seasonal_model_follows_known_trend_and_season(spark):
     import math
 
-    truth = lambda i: 50 + 2 * i + 10 * math.sin(2 * math.pi * (i % 12) / 12)
+    def truth(i):
+        return 50 + 2 * i + 10 * math.sin(2 * math.pi * (i % 12) / 12)
+
     series = _series(spark, "c", [truth(i) for i in range(36)])
     out = sorted(forecast.forecast_seasonal(series).collect(), key=lambda r: r["ds"])
     for k, r in enumerate(out):
