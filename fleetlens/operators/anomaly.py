@@ -64,6 +64,8 @@ def fault_zscores(
     """
     pair = Window.partitionBy("vehicle_id", "component")
     x = F.col("total_faults").cast(_D38)
+    # All baseline aggregates in one projection, so Spark evaluates them in a
+    # single window pass over each pair's months.
     scored = (
         monthly.select(
             "vehicle_id",
@@ -73,11 +75,11 @@ def fault_zscores(
             "period_month",
             "total_faults",
             "critical_faults",
+            F.count(F.lit(1)).over(pair).cast(_D38).alias("_n"),
+            F.sum(x).over(pair).cast(_D38).alias("_s"),
+            F.sum(x * x).over(pair).cast(_D38).alias("_q"),
+            F.stddev_samp(F.col("total_faults").cast("double")).over(pair).alias("stddev_faults"),
         )
-        .withColumn("_n", F.count(F.lit(1)).over(pair).cast(_D38))
-        .withColumn("_s", F.sum(x).over(pair).cast(_D38))
-        .withColumn("_q", F.sum(x * x).over(pair).cast(_D38))
-        .withColumn("stddev_faults", F.stddev_samp(F.col("total_faults").cast("double")).over(pair))
         .where(F.col("_n") >= min_months)
         .withColumn("avg_faults", F.col("_s").cast("double") / F.col("_n").cast("double"))
         .withColumn("_d", (F.col("_n") * x - F.col("_s")).cast(_D38))

@@ -75,11 +75,19 @@ def repair_cost_lines(repairs: DataFrame) -> DataFrame:
 
 
 def filter_domains(faults: DataFrame) -> DataFrame:
-    """Sorted distinct components and the first and last fault date."""
-    return faults.agg(
-        F.sort_array(F.collect_set("component")).alias("components"),
-        F.min(F.to_date("occurred_at")).alias("date_min"),
-        F.max(F.to_date("occurred_at")).alias("date_max"),
+    """Sorted distinct components and the first and last fault date.
+
+    Faults are first reduced to one row per component (with that component's
+    first and last date), so the final single-row aggregate sees only the
+    distinct components, however many faults there are.
+    """
+    per_component = faults.groupBy("component").agg(
+        F.min(F.to_date("occurred_at")).alias("lo"), F.max(F.to_date("occurred_at")).alias("hi")
+    )
+    return per_component.agg(
+        F.sort_array(F.collect_list("component")).alias("components"),
+        F.min("lo").alias("date_min"),
+        F.max("hi").alias("date_max"),
     )
 
 
