@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -125,12 +126,27 @@ def late_row_report(tables: dict[str, DataFrame], watermarks: DataFrame) -> Data
     return out
 
 
-def with_mark(watermarks: DataFrame, raw_table: str, last_loaded_at, rows_loaded: int, run_ts) -> DataFrame:
-    """The mark table with one table's row replaced (the new row wins)."""
-    new_row = watermarks.sparkSession.createDataFrame(
-        [(raw_table, last_loaded_at, int(rows_loaded), run_ts)], schemas.LOAD_WATERMARKS
+MARK_LOG = T.StructType(
+    schemas.LOAD_WATERMARKS.fields + [T.StructField("seq", T.LongType())]
+)
+
+
+def log_mark(store: TableStore, raw_table: str, last_loaded_at, rows_loaded: int, run_ts) -> None:
+    """Append one mark to the store's mark log; the latest entry per table wins.
+
+    One small append per load, written after the rows it covers.
+    """
+    entry = store.spark.createDataFrame(
+        [(raw_table, last_loaded_at, int(rows_loaded), run_ts, time.time_ns())], MARK_LOG
     )
-    return watermarks.where(F.col("table_name") != raw_table).unionByName(new_row)
+    store.append("pipeline_watermarks", entry)
+
+
+def current_marks(store: TableStore, landed_marks: DataFrame) -> DataFrame:
+    """The landed marks overridden by the latest logged mark of each table."""
+    logged = store.read_appended("pipeline_watermarks", MARK_LOG)
+    base = landed_marks.select(*schemas.LOAD_WATERMARKS.names, F.lit(0).cast("long").alias("seq"))
+    return latest_per_key(base.unionByName(logged), "table_name", "seq").drop("seq")
 
 
 # -- validation and dead letters -------------------------------------------------------
@@ -272,8 +288,8 @@ class LoadResult:
 
 def incremental_load(
     store: TableStore, spec: LoadSpec, landed: DataFrame, watermarks: DataFrame, run_ts: dt.datetime
-) -> tuple[LoadResult, DataFrame]:
-    """One incremental run of one raw table; returns its result and the new mark table.
+) -> LoadResult:
+    """One incremental run of one raw table; logs its new mark and returns its result.
 
     Rows after the stored mark are candidates (facts only; vehicles have no
     time filter). Invalid fault severities go to dead letters. Of the rest,
@@ -303,18 +319,10 @@ def incremental_load(
         candidates = flagged.where("is_valid").drop("is_valid")
     new_rows = stamp(insert_new_records(candidates, target, spec.key), run_ts).select(*spec.raw_schema.names)
     inserted, path = store.append(spec.raw, new_rows)
-    marks = with_mark(watermarks, spec.raw, new_mark, inserted, run_ts)
-    store.write_version("pipeline_watermarks", marks, keep_when_empty=False)
+    log_mark(store, spec.raw, new_mark, inserted, run_ts)
     if late:
         log.info("%s: %d late or timeless rows skipped", spec.raw, late)
-    return LoadResult(spec.raw, inserted, dead, late, new_mark, path), store.read("pipeline_watermarks")
-
-
-def current_marks(store: TableStore, landed_marks: DataFrame) -> DataFrame:
-    """The stored mark table, or the landed one before the first run."""
-    if not store.has_version("pipeline_watermarks"):
-        return landed_marks
-    return store.read("pipeline_watermarks", schemas.LOAD_WATERMARKS)
+    return LoadResult(spec.raw, inserted, dead, late, new_mark, path)
 
 
 def run_incremental(
@@ -326,7 +334,7 @@ def run_incremental(
 ) -> tuple[LoadResult, DataFrame]:
     """Incremental load of one source; returns the result and the inserted rows."""
     spec = LOAD_SPECS[source]
-    result, _ = incremental_load(store, spec, landed, current_marks(store, landed_marks), run_ts)
+    result = incremental_load(store, spec, landed, current_marks(store, landed_marks), run_ts)
     return result, store.read_batch(result.batch_path, spec.raw_schema)
 
 

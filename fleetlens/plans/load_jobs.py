@@ -13,7 +13,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens import schemas
 from fleetlens.functions.runs import resolve_run_ts
 from fleetlens.operators import landing_load, loads
 from fleetlens.plans.jobs import _store, _tables
@@ -105,7 +104,7 @@ def advance_watermark(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
     stamp = resolve_run_ts(run_ts, *[t.table(s) for s in INGEST_ORDER])
     store = _store(spark, "advance_watermark")
     ingest_all(spark, tables_dir, store, stamp)
-    return store.read("pipeline_watermarks", schemas.LOAD_WATERMARKS)
+    return loads.current_marks(store, t.load_watermarks)
 
 
 def watermark_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,7 +157,7 @@ def test_incremental_load_replay_adds_nothing(spark, tmp_path):
     assert rows.first()["loaded_at"] == run
     again, _ = loads.run_incremental(store, "fault_codes", faults, marks, run)
     assert (again.inserted, again.dead_letters) == (0, 0)
-    mark_row = store.read("pipeline_watermarks").where("table_name = 'raw_fault_codes'").first()
+    mark_row = loads.current_marks(store, marks).where("table_name = 'raw_fault_codes'").first()
     assert mark_row["last_loaded_at"] == ts("2024-01-15 10:00:00")
 
 
