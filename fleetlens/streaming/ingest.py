@@ -1,7 +1,9 @@
 """Restartable stream loads of delivered fault and telemetry files.
 
 The source is a folder of delivered Parquet files whose rows carry their
-landing day (``landed_day``), read with Structured Streaming's file source, so
+landing day (``landed_day``); a landing day must not be split across files
+when micro-batches are bounded with ``maxFilesPerTrigger``. The folder is read
+with Structured Streaming's file source, so
 the checkpoint records which files were read and a restart resumes after the
 last committed micro-batch. Each micro-batch goes through ``foreachBatch``:
 

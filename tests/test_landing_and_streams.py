@@ -120,6 +120,22 @@ def test_stream_load_with_restart_equals_one_run(spark, tmp_path):
     assert results[0] == results[1] == [("A", True), ("D", True)]
 
 
+def test_one_day_per_micro_batch_equals_one_micro_batch(spark, tmp_path):
+    rows = _fault_rows()
+    results = []
+    for bounded in (False, True):
+        root = tmp_path / f"bounded{bounded}"
+        cfg = ingest.StreamLoad("fault_codes", str(root / "deliveries"), TableStore(spark, str(root / "state")),
+                                dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1))
+        faults = table(spark, "fault_codes", rows).withColumn("landed_day", F.to_date("landed_at"))
+        for day in sorted({r["landed_at"].date() for r in rows}):
+            # one delivery file per landing day
+            faults.where(F.col("landed_day") == F.lit(day)).coalesce(1).write.mode("append").parquet(cfg.deliveries_dir)
+        out = ingest.run_stream_load(spark, cfg, max_files_per_trigger=1 if bounded else None)
+        results.append(sorted((r["fault_id"], r["resolved"]) for r in out.collect()))
+    assert results[0] == results[1] == [("A", True), ("D", True)]
+
+
 def test_streamed_monthly_counts_replace_old_versions(spark, tmp_path):
     rows = _fault_rows()
     store = TableStore(spark, str(tmp_path / "state"))
