@@ -126,3 +126,28 @@ def test_telemetry_csv_matches_python_parser(spark, folder):
 def test_repair_json_matches_python_parser(spark, folder):
     want = _expected(folder, "repair_logs", REPAIR_JSON, parse_json_line, False)
     assert _got(load_jobs.read_json_source(spark, folder), REPAIR_JSON) == want
+
+
+VEHICLE_LAYOUT = [("vehicle_id", "string"), ("vin", "string"), ("model", "string"), ("manufactured_date", "string"),
+                  ("battery_capacity_kwh", "string"), ("odometer_km", "string"), ("fleet_id", "string")]
+
+
+def test_landing_summary_matches_python_parser(spark, folder):
+    lines = pd.read_parquet(f"{folder}/landing_records.parquet")
+    first = lines.groupby("file_name")["landed_at"].transform("min")
+    lines = lines[lines["landed_at"] == first]
+    layouts = {"fault_codes": (FAULT_CSV, parse_csv_line, "fault_id"),
+               "vehicle_telemetry": (TELEMETRY_CSV, parse_csv_line, "telemetry_id"),
+               "vehicles": (VEHICLE_LAYOUT, parse_csv_line, "vehicle_id"),
+               "repair_logs": (REPAIR_JSON, parse_json_line, "repair_id")}
+    want = []
+    for source, (layout, parse, key) in layouts.items():
+        part = lines[lines["source"] == source]
+        files = part["file_name"].nunique()
+        if source != "repair_logs":
+            part = part[part["line_no"] != 1]
+        parsed = [parse(body, layout) for body in part["body"]]
+        ids = {row[key] for row in parsed if row is not None and row[key] is not None}
+        want.append((source, files, len(part), sum(row is None for row in parsed), len(ids)))
+    got = [tuple(r) for r in load_jobs.landing_file_load(spark, folder).collect()]
+    assert sorted(got) == sorted(w for w in want if w[1] > 0)
