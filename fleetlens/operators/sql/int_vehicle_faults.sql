@@ -1,4 +1,6 @@
 -- Staged faults with vehicle attributes, month and completed years of age.
+-- Timestamps are returned as UTC wall-clock values without a zone.
+SELECT * REPLACE ("occurred_at" AT TIME ZONE 'UTC' AS "occurred_at") FROM (
 WITH f AS (SELECT * FROM fault_codes QUALIFY row_number() OVER (PARTITION BY fault_id ORDER BY landed_at DESC) = 1),
 v AS (SELECT * FROM vehicles QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY landed_at DESC) = 1)
 SELECT f.fault_id, f.vehicle_id, f.fault_code, f.component, f.description AS fault_description, f.severity,
@@ -8,3 +10,4 @@ SELECT f.fault_id, f.vehicle_id, f.fault_code, f.component, f.description AS fau
        CAST(date_part('year', age(f.occurred_at AT TIME ZONE 'UTC', CAST(v.manufactured_date AS TIMESTAMP))) AS INTEGER) AS vehicle_age_years
 FROM f LEFT JOIN v ON f.vehicle_id = v.vehicle_id
 WHERE f.vehicle_id IS NOT NULL AND f.severity IN ('critical', 'high', 'medium', 'low')
+)

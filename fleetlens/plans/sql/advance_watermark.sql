@@ -1,4 +1,6 @@
 -- Stored marks after one incremental run of the four raw tables.
+-- Timestamps are returned as UTC wall-clock values without a zone.
+SELECT * REPLACE ("last_loaded_at" AT TIME ZONE 'UTC' AS "last_loaded_at", "updated_at" AT TIME ZONE 'UTC' AS "updated_at") FROM (
 SELECT table_name,
   CASE table_name
     WHEN 'raw_fault_codes' THEN greatest(last_loaded_at, (SELECT max(occurred_at) FROM fault_codes))
@@ -14,3 +16,4 @@ SELECT table_name,
     ELSE rows_loaded END AS INTEGER) AS rows_loaded,
   greatest((SELECT max(landed_at) FROM vehicles), (SELECT max(landed_at) FROM fault_codes), (SELECT max(landed_at) FROM repair_logs), (SELECT max(landed_at) FROM telemetry)) AS updated_at
 FROM load_watermarks
+)

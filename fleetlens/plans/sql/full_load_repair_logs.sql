@@ -1,2 +1,5 @@
 -- One row per repair_id, latest landed, stamped with the data cut-off.
+-- Timestamps are returned as UTC wall-clock values without a zone.
+SELECT * REPLACE ("repair_start" AT TIME ZONE 'UTC' AS "repair_start", "repair_end" AT TIME ZONE 'UTC' AS "repair_end", "loaded_at" AT TIME ZONE 'UTC' AS "loaded_at") FROM (
 SELECT repair_id, fault_id, vehicle_id, component, severity, repair_start, repair_end, mttr_hours, technician_id, service_center, parts_replaced, parts_cost_usd, labor_hours, labor_cost_usd, root_cause, warranty_claim, (SELECT max(landed_at) FROM repair_logs) AS loaded_at FROM repair_logs QUALIFY row_number() OVER (PARTITION BY repair_id ORDER BY landed_at DESC) = 1
+)
