@@ -287,10 +287,20 @@ class LoadResult:
 
 
 def incremental_load(
-    store: TableStore, spec: LoadSpec, landed: DataFrame, watermarks: DataFrame, run_ts: dt.datetime
+    store: TableStore,
+    spec: LoadSpec,
+    landed: DataFrame,
+    watermarks: DataFrame,
+    run_ts: dt.datetime,
+    lookback: dt.timedelta = dt.timedelta(0),
 ) -> LoadResult:
     """One incremental run of one raw table; logs its new mark and returns its result.
 
+    ``lookback`` re-examines rows up to that long before the mark, so rows
+    that arrive a little late are still picked up; the anti join on ids keeps
+    rows loaded before from being inserted twice. The default of zero keeps the
+    strict "after the mark" rule.
+
     Rows after the stored mark are candidates (facts only; vehicles have no
     time filter). Invalid fault severities go to dead letters. Of the rest,
     the earliest landed row per id is inserted when the target lacks the id.
@@ -305,11 +315,11 @@ def incremental_load(
         new_mark = run_ts
     else:
         old_mark = read_mark(watermarks, spec.raw)
-        profile = time_profile(landed, spec.time_col, old_mark)
+        profile = time_profile(landed, spec.time_col, old_mark - lookback)
         late = int(profile["rows"] - profile["after_mark"])
         latest = profile["max_time"]
         new_mark = max(old_mark, latest) if latest is not None else old_mark
-        candidates = newer_than_watermark(landed, spec.time_col, old_mark)
+        candidates = newer_than_watermark(landed, spec.time_col, old_mark - lookback)
     if spec.validate_severity:
         flagged = split_valid_rows(candidates)
         rejected = flagged.where(~F.col("is_valid")).drop("is_valid")
@@ -331,10 +341,11 @@ def run_incremental(
     landed: DataFrame,
     landed_marks: DataFrame,
     run_ts: dt.datetime,
+    lookback: dt.timedelta = dt.timedelta(0),
 ) -> tuple[LoadResult, DataFrame]:
     """Incremental load of one source; returns the result and the inserted rows."""
     spec = LOAD_SPECS[source]
-    result = incremental_load(store, spec, landed, current_marks(store, landed_marks), run_ts)
+    result = incremental_load(store, spec, landed, current_marks(store, landed_marks), run_ts, lookback)
     return result, store.read_batch(result.batch_path, spec.raw_schema)
 
 

@@ -159,7 +159,7 @@ def raw_mart_vehicle_health(
 ) -> DataFrame:
     """Monthly battery and temperature means with that month's faults and their repair cost.
 
-    Repair cost is summed per fault first, then per vehicle and fault month,
+    ``faults`` and ``repairs`` hold one row per id. Repair cost is summed per fault first, then per vehicle and fault month,
     and only then joined to the telemetry aggregate, so each repair counts
     once. ``fanout_cost=True`` multiplies it by the month's telemetry rows, as
     a join before aggregation would.
@@ -182,7 +182,9 @@ def raw_mart_vehicle_health(
         .select("fault_id", "vehicle_id", month_start("occurred_at").alias("period_month"))
         .join(cost_per_fault, "fault_id", "left")
         .groupBy(*keys)
-        .agg(F.count_distinct("fault_id").alias("_faults"), F.sum("cost").alias("_cost"))
+        # faults hold one row per fault_id, so a plain count is the distinct count
+        # and needs no second aggregation stage
+        .agg(F.count("fault_id").alias("_faults"), F.sum("cost").alias("_cost"))
     )
     cost = F.coalesce(F.col("_cost"), F.lit(0))
     if fanout_cost:

@@ -257,3 +257,20 @@ def test_linear_mode_recovers_a_straight_line(spark):
     out = sorted(forecast.forecast_linear(series).collect(), key=lambda r: r["ds"])
     assert [round(r["yhat"], 6) for r in out] == [19.0, 21.0, 23.0]
     assert out[0]["ds"] == dt.date(2022, 9, 1)
+
+
+def test_lookback_picks_up_late_rows_without_repeating_loaded_ones(spark, tmp_path):
+    from fleetlens.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    marks = spark.createDataFrame([("raw_fault_codes", dt.datetime(2024, 1, 10), 0, dt.datetime(2024, 1, 10))],
+                                  "table_name string, last_loaded_at timestamp, rows_loaded int, updated_at timestamp")
+    first = table(spark, "fault_codes", [fault("F1", occurred_at="2024-01-12 00:00:00")])
+    loads.run_incremental(store, "fault_codes", first, marks, dt.datetime(2024, 1, 13))
+    late = table(spark, "fault_codes", [fault("F1", occurred_at="2024-01-12 00:00:00"),
+                                         fault("F2", occurred_at="2024-01-11 00:00:00")])
+    strict, _ = loads.run_incremental(store, "fault_codes", late, marks, dt.datetime(2024, 1, 14))
+    assert (strict.inserted, strict.late_rows) == (0, 2)
+    window, rows = loads.run_incremental(store, "fault_codes", late, marks, dt.datetime(2024, 1, 14),
+                                         lookback=dt.timedelta(days=2))
+    assert (window.inserted, [r["fault_id"] for r in rows.collect()]) == (1, ["F2"])
