@@ -159,10 +159,11 @@ def raw_mart_vehicle_health(
 ) -> DataFrame:
     """Monthly battery and temperature means with that month's faults and their repair cost.
 
-    ``faults`` and ``repairs`` hold one row per id. Repair cost is summed per fault first, then per vehicle and fault month,
-    and only then joined to the telemetry aggregate, so each repair counts
-    once. ``fanout_cost=True`` multiplies it by the month's telemetry rows, as
-    a join before aggregation would.
+    ``faults`` and ``repairs`` hold one row per id. Repair cost is summed per
+    fault first, then per vehicle and fault month, and only then joined to the
+    telemetry aggregate, so each repair counts once. ``fanout_cost=True``
+    multiplies it by the month's telemetry rows, as a join before aggregation
+    would.
     """
     keys = ["vehicle_id", "period_month"]
     tel = telemetry.groupBy("vehicle_id", month_start("recorded_at").alias("period_month")).agg(
