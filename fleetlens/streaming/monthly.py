@@ -1,20 +1,17 @@
 """Streaming monthly fault counts and anomaly alerts with late, replacing versions.
 
 A fault id can land again with new content (for example resolved turned
-true). Counting such a stream needs retractions, so the state kept is:
-
-* ``fault_versions``: the current version of each fault id (one row per id),
-  stored as a versioned table;
-* ``count_deltas``: an append-only changelog. When a micro-batch brings a newer
-  version of a fault, the old version's contribution is subtracted from its
-  (vehicle, component, month) key and the new one's added. Each delta row
-  carries its epoch; a replayed epoch finds its deltas logged and adds none.
+true), so counting the stream needs retractions. Spark's streaming state
+keeps each fault's counted version (see ``versions.version_deltas``); every
+micro-batch emits minus/plus delta rows per (vehicle, component, month) key,
+and ``foreachBatch`` appends them to a changelog tagged with the micro-batch's
+epoch. A replayed epoch finds its deltas logged and appends nothing.
 
 The counts at any time are the sums of the deltas per key, so late rows are
-never dropped and the emitted updates of each micro-batch are exactly that
-epoch's deltas. The alert stream keeps the same state restricted to staged
-faults and, after each micro-batch, rescores only the vehicle-component pairs
-whose monthly counts changed.
+never dropped, and each micro-batch's deltas are exactly the updates it
+emits. The alert stream keeps the same deltas restricted to staged faults and,
+after each micro-batch, rescores only the vehicle-component pairs whose
+monthly counts changed.
 """
 
 from __future__ import annotations
@@ -22,42 +19,29 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.exprs import in_set, latest_per_key, month_start, round_quotient
+from fleetlens.functions.exprs import round_quotient
 from fleetlens.operators import anomaly
-from fleetlens.schemas import SEVERITIES
 from fleetlens.sources.store import TableStore
 from fleetlens.streaming.ingest import delivery_schema
+from fleetlens.streaming.versions import version_deltas
 
 log = logging.getLogger(__name__)
 
 KEYS = ["vehicle_id", "component", "period_month"]
-
-VERSION_COLUMNS = ["fault_id", "vehicle_id", "component", "occurred_at", "severity", "resolved", "landed_at"]
+MEASURES = ["d_count", "d_critical", "d_resolved", "d_unresolved"]
 
 
 @dataclass(frozen=True)
 class CountSpec:
-    """Which measures a fault version contributes to its monthly key."""
+    """A changelog of fault-version deltas: its name and which faults count."""
 
     name: str
     staged_only: bool  # count only faults with a vehicle and a valid severity
 
-    def measures(self) -> dict[str, Column]:
-        counted = F.lit(True)
-        if self.staged_only:
-            counted = F.col("vehicle_id").isNotNull() & in_set("severity", SEVERITIES)
-        one = F.when(counted, F.lit(1)).otherwise(F.lit(0)).cast("long")
-        return {
-            "d_count": one,
-            "d_critical": F.when(counted & (F.col("severity") == "critical"), 1).otherwise(0).cast("long"),
-            "d_resolved": F.when(counted & F.coalesce(F.col("resolved"), F.lit(False)), 1).otherwise(0).cast("long"),
-            "d_unresolved": F.when(counted & F.coalesce(~F.col("resolved"), F.lit(False)), 1).otherwise(0).cast("long"),
-        }
-
 
 DELTAS = T.StructType(
     [
@@ -72,57 +56,21 @@ DELTAS = T.StructType(
     ]
 )
 
-VERSIONS = T.StructType(
-    [
-        T.StructField("fault_id", T.StringType()),
-        T.StructField("vehicle_id", T.StringType()),
-        T.StructField("component", T.StringType()),
-        T.StructField("occurred_at", T.TimestampType()),
-        T.StructField("severity", T.StringType()),
-        T.StructField("resolved", T.BooleanType()),
-        T.StructField("landed_at", T.TimestampType()),
-    ]
-)
 
-
-def _contributions(versions: DataFrame, spec: CountSpec, sign: int, epoch: int) -> DataFrame:
-    m = spec.measures()
-    return versions.select(
-        F.lit(epoch).cast("long").alias("epoch"),
-        "vehicle_id",
-        "component",
-        month_start("occurred_at").alias("period_month"),
-        *[(F.lit(sign) * expr).alias(name) for name, expr in m.items()],
+def record_deltas(store: TableStore, spec: CountSpec, deltas: DataFrame, epoch: int) -> bool:
+    """Append one micro-batch's deltas, summed per key; False if already logged."""
+    logged = store.read_appended(f"{spec.name}_deltas", DELTAS).where(F.col("epoch") == epoch)
+    if logged.limit(1).count():
+        log.info("%s: epoch %d already logged", spec.name, epoch)
+        return False
+    summed = (
+        deltas.groupBy(*KEYS)
+        .agg(*[F.sum(c).alias(c) for c in MEASURES])
+        .where(" OR ".join(f"{c} != 0" for c in MEASURES))
+        .select(F.lit(epoch).cast("long").alias("epoch"), *KEYS, *MEASURES)
     )
-
-
-def apply_batch(store: TableStore, spec: CountSpec, batch: DataFrame, epoch: int) -> None:
-    """Fold one micro-batch of fault rows into the versions and the changelog."""
-    done = store.read_appended(f"{spec.name}_deltas", DELTAS).where(F.col("epoch") == epoch)
-    stored = store.read(f"{spec.name}_versions", VERSIONS)
-    newest = latest_per_key(batch.select(*VERSION_COLUMNS), "fault_id")
-    if not done.limit(1).count():
-        old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in VERSION_COLUMNS])
-        joined = newest.join(old, newest["fault_id"] == old["_old_fault_id"], "left")
-        changed = joined.where(F.col("_old_landed_at").isNull() | (F.col("landed_at") > F.col("_old_landed_at")))
-        changed = changed.persist()
-        removed = changed.where(F.col("_old_fault_id").isNotNull()).select(
-            *[F.col(f"_old_{c}").alias(c) for c in VERSION_COLUMNS]
-        )
-        added = changed.select(*VERSION_COLUMNS)
-        deltas = (
-            _contributions(removed, spec, -1, epoch)
-            .unionByName(_contributions(added, spec, 1, epoch))
-            .groupBy("epoch", *KEYS)
-            .agg(*[F.sum(c).alias(c) for c in ("d_count", "d_critical", "d_resolved", "d_unresolved")])
-            .where((F.col("d_count") != 0) | (F.col("d_critical") != 0) | (F.col("d_resolved") != 0)
-                   | (F.col("d_unresolved") != 0))
-        )
-        store.append(f"{spec.name}_deltas", deltas)
-        changed.unpersist()
-    # Upserting the versions is idempotent, so it is safe after a replay too.
-    merged = latest_per_key(stored.unionByName(newest), "fault_id")
-    store.write_version(f"{spec.name}_versions", merged, keep_when_empty=False)
+    store.append(f"{spec.name}_deltas", summed)
+    return True
 
 
 def monthly_counts(store: TableStore, spec: CountSpec) -> DataFrame:
@@ -149,12 +97,13 @@ def failure_rate_rows(counts: DataFrame) -> DataFrame:
     )
 
 
-def _start(spark: SparkSession, deliveries_dir: str, checkpoint: str, handler, max_files_per_trigger=None):
+def _start(spark: SparkSession, deliveries_dir: str, spec: CountSpec, checkpoint: str, handler,
+           max_files_per_trigger=None):
     reader = spark.readStream.schema(delivery_schema("fault_codes"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
-        reader.parquet(deliveries_dir)
+        version_deltas(reader.parquet(deliveries_dir), staged_only=spec.staged_only)
         .writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -176,8 +125,8 @@ def run_monthly_fault_counts(spark: SparkSession, deliveries_dir: str, store: Ta
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep monthly fault counts current over all deliveries available now."""
     query = _start(
-        spark, deliveries_dir, f"{store.root}/_checkpoints/{COUNTS.name}",
-        lambda df, epoch: apply_batch(store, COUNTS, df, epoch), max_files_per_trigger,
+        spark, deliveries_dir, COUNTS, f"{store.root}/_checkpoints/{COUNTS.name}",
+        lambda df, epoch: record_deltas(store, COUNTS, df, epoch), max_files_per_trigger,
     )
     _await(query)
     return failure_rate_rows(monthly_counts(store, COUNTS))
@@ -203,9 +152,9 @@ def _alerts_for(spark: SparkSession, store: TableStore, vehicles: DataFrame, pai
     return anomaly.mart_anomaly_alerts(anomaly.fault_zscores(monthly))
 
 
-def rescore_batch(spark: SparkSession, store: TableStore, vehicles: DataFrame, batch: DataFrame, epoch: int) -> None:
-    """Fold a batch into the staged counts and rewrite the alerts of changed pairs."""
-    apply_batch(store, STAGED_COUNTS, batch, epoch)
+def rescore_batch(spark: SparkSession, store: TableStore, vehicles: DataFrame, deltas: DataFrame, epoch: int) -> None:
+    """Log a micro-batch's staged-count deltas and rewrite the alerts of changed pairs."""
+    record_deltas(store, STAGED_COUNTS, deltas, epoch)
     pairs = (
         store.read_appended(f"{STAGED_COUNTS.name}_deltas", DELTAS)
         .where(F.col("epoch") == epoch)
@@ -232,7 +181,7 @@ def run_streaming_alerts(spark: SparkSession, deliveries_dir: str, vehicles: Dat
     store.write_version("vehicles", vehicles, keep_when_empty=False)
     dims = store.read("vehicles")
     query = _start(
-        spark, deliveries_dir, f"{store.root}/_checkpoints/{STAGED_COUNTS.name}",
+        spark, deliveries_dir, STAGED_COUNTS, f"{store.root}/_checkpoints/{STAGED_COUNTS.name}",
         lambda df, epoch: rescore_batch(spark, store, dims, df, epoch), max_files_per_trigger,
     )
     _await(query)
