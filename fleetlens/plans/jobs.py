@@ -9,8 +9,10 @@ and return the table as read back, which also cuts the lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.operators import anomaly, dashboard, marts, staging
+from fleetlens.functions.runs import resolve_run_ts
+from fleetlens.operators import anomaly, dashboard, marts, service, staging
 from fleetlens.session import new_run_dir, prepare_session
 from fleetlens.sources.store import TableStore
 from fleetlens.sources.tables import FleetTables
@@ -310,9 +312,6 @@ def ordered_mart_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- raw-table marts --------------------------------------------------------------
 def _stamped_mart(spark, name, build, t, run_ts, *inputs):
-    from fleetlens.functions.runs import resolve_run_ts
-    from pyspark.sql import functions as F
-
     stamp = resolve_run_ts(run_ts, *inputs)
     mart = build(t)
     stored = _write_and_read(_store(spark, name), name, mart.withColumn("updated_at", F.lit(stamp).cast("timestamp")))
@@ -353,9 +352,6 @@ def materialize_mart(spark: SparkSession, tables_dir: str, run_ts=None) -> DataF
 # -- service operations -------------------------------------------------------------
 def repair_backlog(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Unresolved, unrepaired faults per component and severity, aged to the data cut-off."""
-    from fleetlens.functions.runs import resolve_run_ts
-    from fleetlens.operators import service
-
     t = _tables(spark, tables_dir)
     stamp = resolve_run_ts(as_of, t.fault_codes, t.repair_logs)
     return service.repair_backlog(staging.dedup_faults(t.fault_codes), staging.dedup_repairs(t.repair_logs), stamp)
@@ -363,6 +359,4 @@ def repair_backlog(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
 
 def technician_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair workload per technician and month."""
-    from fleetlens.operators import service
-
     return service.technician_workload(staging.dedup_repairs(_tables(spark, tables_dir).repair_logs))

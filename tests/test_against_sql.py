@@ -50,7 +50,7 @@ PLAN_QUERIES = {
         "split_valid_rows", "late_row_report",
     ],
     "forecast_jobs": ["fault_series", "forecast_linear", "risk_tier", "mart_failure_forecast", "risk_summary"],
-    "pipelines": ["model_build_marts", "daily_refresh"],
+    "pipelines": ["model_build_marts", "daily_refresh", "publish_tables"],
     "jobs": ["materialize_mart"],
 }
 PLAN_CASES = [(module, name) for module, names in PLAN_QUERIES.items() for name in names]
