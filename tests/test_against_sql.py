@@ -41,7 +41,7 @@ PLAN_QUERIES = {
     "quality_jobs": [
         "check_not_null", "raw_checks_suite", "contract_suites", "quality_gate", "check_accepted_values",
         "check_range", "check_positive", "check_column_order", "check_row_count", "check_unique", "enforce_keys",
-        "table_row_counts", "check_repairs_reference_resolved",
+        "table_row_counts", "check_repairs_reference_resolved", "model_tests_suite",
     ],
     "load_jobs": [
         "full_load_fault_codes", "full_load_repair_logs", "full_load_telemetry", "full_load_vehicles",
