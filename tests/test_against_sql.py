@@ -50,7 +50,7 @@ PLAN_QUERIES = {
         "split_valid_rows", "late_row_report",
     ],
     "forecast_jobs": ["fault_series", "forecast_linear", "risk_tier", "mart_failure_forecast", "risk_summary"],
-    "pipelines": ["model_build_marts", "daily_refresh", "publish_tables"],
+    "pipelines": ["model_build_marts", "daily_refresh", "publish_tables", "dashboard_refresh"],
     "jobs": ["materialize_mart"],
 }
 PLAN_CASES = [(module, name) for module, names in PLAN_QUERIES.items() for name in names]
@@ -63,4 +63,4 @@ def test_plan_matches_sql(spark, folder, module, name):
     job = getattr(importlib.import_module(f"fleetlens.plans.{module}"), name)
     got = spark_rows(job(spark, folder))
     want = duck_rows(duck(folder), check_sql("fleetlens.plans", name))
-    assert_same_rows(got, want, ordered=name in ("watermark_status", "daily_refresh"))
+    assert_same_rows(got, want, ordered=name in ("watermark_status", "daily_refresh", "dashboard_refresh"))
