@@ -109,6 +109,25 @@ def linear_fit(series: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     )
 
 
+def linear_history(series: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+    """Fitted straight-line values of the observed months, with ``actual_y``."""
+    fit = linear_fit(series, min_points)
+    per = Window.partitionBy("component")
+    observed = training_series(series).withColumn(
+        "x", _month_index(F.col("ds")) - F.min(_month_index(F.col("ds"))).over(per)
+    )
+    yhat = F.col("a") + F.col("b") * F.col("x").cast("double")
+    return observed.join(fit, "component").select(
+        "ds",
+        "component",
+        yhat.alias("yhat"),
+        (yhat - INTERVAL_Z * F.col("s")).alias("yhat_lower"),
+        (yhat + INTERVAL_Z * F.col("s")).alias("yhat_upper"),
+        F.col("y").alias("actual_y"),
+        "historical_mean",
+    )
+
+
 def forecast_linear(series: DataFrame, horizon: int = HORIZON, min_points: int = MIN_POINTS) -> DataFrame:
     """Straight-line forecasts of the next ``horizon`` month starts per component."""
     fit = linear_fit(series, min_points)
@@ -140,10 +159,11 @@ def _design(m_abs: np.ndarray, t: np.ndarray, changepoints: np.ndarray, order: i
 
 def fit_seasonal(months: np.ndarray, y: np.ndarray, future_months: np.ndarray,
                  changepoint_prior: float = CHANGEPOINT_PRIOR, z: float = INTERVAL_Z):
-    """Fit the trend-plus-season model to one series and predict future months.
+    """Fit the trend-plus-season model to one series and predict the given months.
 
-    ``months`` and ``future_months`` are absolute month numbers (year*12 + month).
-    Returns (yhat, lower, upper) arrays for the future months.
+    ``months`` and ``future_months`` are absolute month numbers (year*12 + month);
+    ``future_months`` may also contain observed months to get fitted values.
+    Returns (yhat, lower, upper) arrays for ``future_months``.
     """
     order_idx = np.argsort(months)
     months = months[order_idx].astype(float)
@@ -194,7 +214,7 @@ def _from_month_number(m: np.ndarray) -> list:
     return [pd.Timestamp(year=int((v - 1) // 12), month=int((v - 1) % 12 + 1), day=1).date() for v in m]
 
 
-def _forecast_group(pdf: pd.DataFrame, horizon: int, min_points: int) -> pd.DataFrame:
+def _forecast_group(pdf: pd.DataFrame, horizon: int, min_points: int, include_history: bool = False) -> pd.DataFrame:
     component = pdf["component"].iloc[0]
     empty = {"ds": None, "component": component, "yhat": None, "yhat_lower": None, "yhat_upper": None,
              "actual_y": None}
@@ -203,35 +223,39 @@ def _forecast_group(pdf: pd.DataFrame, horizon: int, min_points: int) -> pd.Data
     try:
         months = _month_number(pdf["ds"])
         future = months.max() + np.arange(1, horizon + 1)
-        yhat, lo, hi = fit_seasonal(months, pdf["y"].to_numpy(), future)
+        targets = np.concatenate([np.sort(months), future]) if include_history else future
+        yhat, lo, hi = fit_seasonal(months, pdf["y"].to_numpy(), targets)
         if not np.all(np.isfinite(yhat)):
             raise ValueError("non-finite forecast")
     except Exception as exc:
         return pd.DataFrame([{**empty, "status": "failed", "message": str(exc)[:200]}])
+    observed = dict(zip(months.tolist(), pdf["y"].astype(float).tolist()))
     return pd.DataFrame(
         {
-            "ds": _from_month_number(future),
+            "ds": _from_month_number(targets),
             "component": component,
             "yhat": yhat,
             "yhat_lower": np.minimum(lo, yhat),
             "yhat_upper": np.maximum(hi, yhat),
-            "actual_y": None,
+            "actual_y": [observed.get(m) for m in targets.tolist()],
             "status": "ok",
             "message": None,
         }
     )
 
 
-def forecast_seasonal(series: DataFrame, horizon: int = HORIZON, min_points: int = MIN_POINTS) -> DataFrame:
+def forecast_seasonal(series: DataFrame, horizon: int = HORIZON, min_points: int = MIN_POINTS,
+                      include_history: bool = False) -> DataFrame:
     """One model per component series, fitted in parallel; status rows included.
 
     Rows with ``status = 'ok'`` are forecasts; 'skipped' and 'failed' rows
-    report the components without forecasts.
+    report the components without forecasts. ``include_history`` adds the
+    fitted values of the observed months, with ``actual_y`` set.
     """
     return (
         training_series(series)
         .groupBy("component")
-        .applyInPandas(lambda pdf: _forecast_group(pdf, horizon, min_points), FORECAST_SCHEMA)
+        .applyInPandas(lambda pdf: _forecast_group(pdf, horizon, min_points, include_history), FORECAST_SCHEMA)
     )
 
 

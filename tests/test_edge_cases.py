@@ -274,3 +274,13 @@ def test_lookback_picks_up_late_rows_without_repeating_loaded_ones(spark, tmp_pa
     window, rows = loads.run_incremental(store, "fault_codes", late, marks, dt.datetime(2024, 1, 14),
                                          lookback=dt.timedelta(days=2))
     assert (window.inserted, [r["fault_id"] for r in rows.collect()]) == (1, ["F2"])
+
+
+def test_fitted_history_carries_the_observations(spark):
+    values = [3 + 2 * i for i in range(8)]
+    series = _series(spark, "d", values)
+    seasonal = [r for r in forecast.forecast_seasonal(series, include_history=True).collect() if r["actual_y"] is not None]
+    assert sorted(r["actual_y"] for r in seasonal) == [float(v) for v in values]
+    linear = sorted(forecast.linear_history(series).collect(), key=lambda r: r["ds"])
+    assert [round(r["yhat"], 6) for r in linear] == [float(v) for v in values]
+    assert [r["actual_y"] for r in linear] == [float(v) for v in values]
