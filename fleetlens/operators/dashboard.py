@@ -91,16 +91,24 @@ def filter_domains(faults: DataFrame) -> DataFrame:
     )
 
 
+EXACT_BELOW = 200
+
+
 def fault_kpis(selected: DataFrame, approximate_vehicles: bool = False) -> DataFrame:
     """Headline figures of the selected faults.
 
     ``approximate_vehicles`` counts distinct vehicles with a HyperLogLog++
-    sketch (relative error about 1%), which stays exact for small counts.
+    sketch (relative error about 1%). A sketch can miss by one even on a few
+    dozen values, so when it reports fewer than ``EXACT_BELOW`` vehicles the
+    exact distinct count, cheap at that size, is used instead.
     """
     total = F.count(F.lit(1))
-    vehicles = (
-        F.approx_count_distinct("vehicle_id", 0.01) if approximate_vehicles else F.count_distinct("vehicle_id")
-    )
+    vehicles = F.count_distinct("vehicle_id")
+    if approximate_vehicles:
+        sketch = F.approx_count_distinct("vehicle_id", 0.01)
+        estimate = selected.agg(sketch.alias("n")).first()["n"]
+        if estimate >= EXACT_BELOW:
+            vehicles = sketch
     critical = F.count_if(F.col("severity") == "critical")
     resolved = F.count_if(F.col("resolved"))
     return selected.agg(
