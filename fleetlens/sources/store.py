@@ -76,10 +76,13 @@ class TableStore:
         rows = int(obs.get["rows"])
         if rows == 0 and keep_when_empty:
             return WriteResult(name, 0, None, False)
-        pointer = self.spark.createDataFrame(
-            [(seq, path, rows)], "seq long, path string, rows long"
-        ).withColumn("committed_at", F.current_timestamp())
-        self.append(f"{name}/_manifest", pointer.select(*MANIFEST_SCHEMA.names).coalesce(1))
+        pointer = self.spark.range(1).select(
+            F.lit(seq).cast("long").alias("seq"),
+            F.lit(path).alias("path"),
+            F.lit(rows).cast("long").alias("rows"),
+            F.current_timestamp().alias("committed_at"),
+        )
+        self.append(f"{name}/_manifest", pointer)
         self._committed.add(name)
         self._latest[name] = path
         return WriteResult(name, rows, path, True)
