@@ -43,3 +43,44 @@ def technician_workload(repairs: DataFrame) -> DataFrame:
         F.coalesce(F.sum(cost), F.lit(0)).cast(T.DecimalType(22, 2)).alias("total_cost"),
         F.count_if(F.col("warranty_claim")).alias("warranty_repairs"),
     )
+
+
+def battery_degradation(telemetry_month: DataFrame, min_months: int = 3) -> DataFrame:
+    """Per vehicle, the least-squares slope of monthly mean battery health per month.
+
+    ``telemetry_month`` has one row per vehicle and month (``period_month``,
+    ``avg_battery_soh_pct``); a negative slope is health lost per month.
+    """
+    index = F.year("period_month") * 12 + F.month("period_month")
+    soh = F.col("avg_battery_soh_pct").cast("double")
+    return (
+        telemetry_month.where(F.col("vehicle_id").isNotNull() & F.col("period_month").isNotNull() & soh.isNotNull())
+        .groupBy("vehicle_id")
+        .agg(
+            F.count(F.lit(1)).alias("months_observed"),
+            F.min("period_month").alias("first_month"),
+            F.max("period_month").alias("last_month"),
+            F.regr_slope(soh, index.cast("double")).alias("soh_slope_per_month"),
+        )
+        .where(F.col("months_observed") >= min_months)
+    )
+
+
+def service_center_turnaround(repairs: DataFrame, faults: DataFrame) -> DataFrame:
+    """Hours from a fault to the start of its repair, per service center and repair month.
+
+    ``repairs`` and ``faults`` hold one row per id; repairs without a known
+    fault or either time are left out.
+    """
+    occurred = faults.select("fault_id", F.col("occurred_at").alias("_fault_at"))
+    hours = (F.unix_micros("repair_start") - F.unix_micros("_fault_at")).cast("double") / 3.6e9
+    return (
+        repairs.join(occurred, "fault_id")
+        .where(F.col("repair_start").isNotNull() & F.col("_fault_at").isNotNull())
+        .groupBy("service_center", month_start("repair_start").alias("period_month"))
+        .agg(
+            F.count(F.lit(1)).alias("repairs"),
+            F.avg(hours).alias("mean_hours_to_repair"),
+            F.max(hours).alias("max_hours_to_repair"),
+        )
+    )

@@ -360,3 +360,14 @@ def repair_backlog(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
 def technician_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair workload per technician and month."""
     return service.technician_workload(staging.dedup_repairs(_tables(spark, tables_dir).repair_logs))
+
+
+def battery_degradation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly battery-health slope per vehicle from staged telemetry."""
+    return service.battery_degradation(marts.telemetry_monthly(staging.stg_telemetry(_tables(spark, tables_dir).telemetry)))
+
+
+def service_center_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fault-to-repair hours per service center and month."""
+    t = _tables(spark, tables_dir)
+    return service.service_center_turnaround(staging.dedup_repairs(t.repair_logs), staging.dedup_faults(t.fault_codes))

@@ -17,7 +17,7 @@ OPERATOR_QUERIES = [
     "monthly_fault_trend", "faults_by_severity", "faults_by_component", "mttr_by_component", "fleet_soh_trend",
     "cost_kpis", "cost_by_component", "cost_by_root_cause", "monthly_repair_spend", "parts_vs_labor",
     "cost_by_service_center", "top_vehicles_by_faults", "recent_severe_faults", "ordered_mart_read",
-    "repair_backlog", "technician_workload",
+    "repair_backlog", "technician_workload", "battery_degradation", "service_center_turnaround",
 ]
 
 ORDERED = {"top_anomalies", "top_vehicles_by_faults", "recent_severe_faults", "faults_by_severity",
