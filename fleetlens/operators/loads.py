@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas
-from fleetlens.functions.exprs import earliest_per_key, in_set, latest_per_key
+from fleetlens.functions.exprs import earliest_per_key, in_set, latest_per_key, month_start
 from fleetlens.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -208,19 +208,39 @@ def stamp(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return df.drop("landed_at").withColumn("loaded_at", ts_value(run_ts))
 
 
+EVENT_MONTH = "event_month"
+
+
 def full_load(
     store: TableStore, spec: LoadSpec, landed: DataFrame, run_ts: dt.datetime
 ) -> tuple[DataFrame | None, int]:
     """Replace a raw table with one row per key (latest landed), stamped.
 
+    Event tables are laid out by ``event_month`` (month of their event time),
+    so month-bounded readers (see ``read_raw_months``) prune whole folders.
     An empty input is not committed, so readers keep the previous table.
     Returns the table as read back and the rows written.
     """
     rows = stamp(latest_per_key(landed, spec.key), run_ts)
-    result = store.write_version(spec.raw, rows, keep_when_empty=True)
+    partition_by = None
+    if spec.time_col is not None:
+        rows = rows.withColumn(EVENT_MONTH, month_start(spec.time_col))
+        partition_by = [EVENT_MONTH]
+    result = store.write_version(spec.raw, rows, keep_when_empty=True, partition_by=partition_by)
     return store.read(spec.raw, spec.raw_schema), result.rows
 
 
+def read_raw_months(store: TableStore, spec: LoadSpec, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """Rows of a fully loaded raw event table whose event month is in a range.
+
+    The range is a filter on the partition column, so only those months'
+    folders are read.
+    """
+    table = store.read(spec.raw)
+    months = F.col(EVENT_MONTH).between(F.lit(first_month), F.lit(last_month))
+    return table.where(months).select(*spec.raw_schema.names)
+
+
 def full_load_vehicles(
     store: TableStore, landed: DataFrame, run_ts: dt.datetime
 ) -> tuple[DataFrame | None, int, int]:

@@ -62,17 +62,23 @@ class TableStore:
         return f"{self._table_dir(name)}/_manifest"
 
     # -- replaced tables -----------------------------------------------------
-    def write_version(self, name: str, df: DataFrame, *, keep_when_empty: bool = True) -> WriteResult:
+    def write_version(
+        self, name: str, df: DataFrame, *, keep_when_empty: bool = True, partition_by: list[str] | None = None
+    ) -> WriteResult:
         """Write ``df`` as a new version of ``name`` and switch readers to it.
 
         The row count is observed during the write, so the data is computed
         once. With ``keep_when_empty`` an empty result is not committed and
-        readers keep the previous version.
+        readers keep the previous version. ``partition_by`` lays the version
+        out in one folder per value, so filters on those columns prune files.
         """
         seq = time.time_ns()
         path = f"{self._table_dir(name)}/v-{seq}-{uuid.uuid4().hex[:8]}"
         obs = Observation(f"rows_{name}_{seq}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         rows = int(obs.get["rows"])
         if rows == 0 and keep_when_empty:
             return WriteResult(name, 0, None, False)
@@ -114,12 +120,18 @@ class TableStore:
         return None if row is None else row["path"]
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """The newest committed version of ``name``; None (or empty) if absent."""
+        """The newest committed version of ``name``; None (or empty) if absent.
+
+        With ``schema`` only its columns are returned (partition columns of a
+        partitioned version are dropped); without it, partition columns are
+        included so callers can filter on them.
+        """
         path = self.latest_path(name)
         if path is None:
             return None if schema is None else self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(path)
+        if schema is None:
+            return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     # -- appended tables -----------------------------------------------------
     def append(self, name: str, df: DataFrame) -> tuple[int, str]:

@@ -41,3 +41,21 @@ def test_run_folders_live_under_the_shared_folder(spark):
     root = shared_dir(spark)
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert a.startswith(root) and b.startswith(root) and a != b
+
+
+def test_full_load_partitions_event_tables_by_month(spark, tmp_path, capsys):
+    import datetime as dt
+
+    from fleetlens.operators import loads
+    from rows import fault, table
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    faults = table(spark, "fault_codes", [fault("F1", occurred_at="2024-01-05 00:00:00"),
+                                           fault("F2", occurred_at="2024-03-05 00:00:00"),
+                                           fault("F3", occurred_at=None)])
+    loaded, rows = loads.full_load(store, loads.LOAD_SPECS["fault_codes"], faults, dt.datetime(2024, 4, 1))
+    assert rows == 3 and loaded.columns == loads.LOAD_SPECS["fault_codes"].raw_schema.names
+    january = loads.read_raw_months(store, loads.LOAD_SPECS["fault_codes"], dt.date(2024, 1, 1), dt.date(2024, 1, 1))
+    assert [r["fault_id"] for r in january.collect()] == ["F1"]
+    january.explain()
+    assert "PartitionFilters: [isnotnull(event_month" in capsys.readouterr().out
