@@ -84,3 +84,33 @@ def service_center_turnaround(repairs: DataFrame, faults: DataFrame) -> DataFram
             F.max(hours).alias("max_hours_to_repair"),
         )
     )
+
+
+def ota_version_fault_rates(telemetry: DataFrame, staged_faults: DataFrame) -> DataFrame:
+    """Faults per vehicle-month, split by the OTA version the vehicle reported that month.
+
+    A vehicle-month's version is that of its latest reading (the greater
+    version text on a tie), found with a max over (time, version) that is
+    partially aggregated per map task, so a vehicle with a large share of the
+    readings is reduced before the shuffle. Vehicle-months without faults
+    count with zero faults.
+    """
+    reported = (
+        telemetry.where(
+            F.col("vehicle_id").isNotNull() & F.col("recorded_at").isNotNull() & F.col("ota_version").isNotNull()
+        )
+        .groupBy("vehicle_id", month_start("recorded_at").alias("period_month"))
+        .agg(F.max(F.struct("recorded_at", "ota_version")).alias("_latest"))
+        .select("vehicle_id", "period_month", F.col("_latest.ota_version").alias("ota_version"))
+    )
+    faults = staged_faults.groupBy("vehicle_id", month_start("occurred_at").alias("period_month")).agg(
+        F.count(F.lit(1)).alias("_faults"),
+        F.count_if(F.col("component") == "ota_module").alias("_ota_faults"),
+    )
+    joined = reported.join(faults, ["vehicle_id", "period_month"], "left")
+    return joined.groupBy("ota_version").agg(
+        F.count(F.lit(1)).alias("vehicle_months"),
+        F.coalesce(F.sum("_faults"), F.lit(0)).cast("long").alias("faults"),
+        F.coalesce(F.sum("_ota_faults"), F.lit(0)).cast("long").alias("ota_module_faults"),
+        (F.coalesce(F.sum("_faults"), F.lit(0)) / F.count(F.lit(1))).cast("double").alias("faults_per_vehicle_month"),
+    )

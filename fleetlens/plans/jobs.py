@@ -371,3 +371,9 @@ def service_center_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame
     """Fault-to-repair hours per service center and month."""
     t = _tables(spark, tables_dir)
     return service.service_center_turnaround(staging.dedup_repairs(t.repair_logs), staging.dedup_faults(t.fault_codes))
+
+
+def ota_version_fault_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fault rates of vehicle-months by the OTA version reported that month."""
+    t = _tables(spark, tables_dir)
+    return service.ota_version_fault_rates(staging.dedup_telemetry(t.telemetry), staging.stg_fault_codes(t.fault_codes))

@@ -18,6 +18,7 @@ OPERATOR_QUERIES = [
     "cost_kpis", "cost_by_component", "cost_by_root_cause", "monthly_repair_spend", "parts_vs_labor",
     "cost_by_service_center", "top_vehicles_by_faults", "recent_severe_faults", "ordered_mart_read",
     "repair_backlog", "technician_workload", "battery_degradation", "service_center_turnaround",
+    "ota_version_fault_rates",
 ]
 
 ORDERED = {"top_anomalies", "top_vehicles_by_faults", "recent_severe_faults", "faults_by_severity",
