@@ -105,9 +105,3 @@ def in_set(col: str | Column, values: Sequence[str]) -> Column:
         return F.lit(False)
     return F.coalesce(c.isin(list(values)), F.lit(False))
 
-
-def ts_lit(value) -> Column:
-    """A timestamp literal from a ``datetime`` or ISO text (read as UTC)."""
-    if isinstance(value, str):
-        return F.to_timestamp(F.lit(value))
-    return F.lit(value).cast(T.TimestampType())

@@ -284,3 +284,16 @@ def test_fitted_history_carries_the_observations(spark):
     linear = sorted(forecast.linear_history(series).collect(), key=lambda r: r["ds"])
     assert [round(r["yhat"], 6) for r in linear] == [float(v) for v in values]
     assert [r["actual_y"] for r in linear] == [float(v) for v in values]
+
+
+def test_key_constraint_fails_or_dead_letters(spark, tmp_path):
+    from fleetlens.sources.store import TableStore
+
+    faults = table(spark, "fault_codes", [fault("F1"), fault("F1", resolved=False), fault("F2"), fault(None)])
+    with pytest.raises(loads.DuplicateKeyError):
+        loads.enforce_keys(None, faults, "raw_fault_codes", "fault_id", dt.datetime(2024, 1, 1))
+    store = TableStore(spark, str(tmp_path / "store"))
+    kept = loads.enforce_keys(store, faults, "raw_fault_codes", "fault_id", dt.datetime(2024, 1, 1), dead_letter=True)
+    assert [r["fault_id"] for r in kept.collect()] == ["F2"]
+    letters = store.read_appended("dead_letter_queue", loads.DEAD_LETTERS).collect()
+    assert sorted((r["record_key"] or "") for r in letters) == ["", "F1", "F1"]
