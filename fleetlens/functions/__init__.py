@@ -1,0 +1 @@
+"""Column expressions and run stamps shared by the operators."""

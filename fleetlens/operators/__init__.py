@@ -1,0 +1,2 @@
+"""DataFrame operators: staging, marts, anomaly alerts, forecasts, dashboard
+views, service views, quality rules, loads and landing-file loading."""

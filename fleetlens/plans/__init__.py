@@ -1,0 +1 @@
+"""Runnable jobs taking ``(spark, tables_dir)`` and the end-to-end pipelines."""

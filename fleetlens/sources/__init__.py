@@ -1,0 +1 @@
+"""Sources and sinks: landed tables, landing-line typing, the table store, JDBC."""

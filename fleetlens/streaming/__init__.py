@@ -1,0 +1 @@
+"""Structured Streaming loads, version-tracked counts and re-scored alerts."""
