@@ -15,6 +15,9 @@ from pyspark.sql.types import DataType, _parse_datatype_string
 _KEPT = {*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)}
 _PLAIN = bytes(b if b in _KEPT else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256))
 
+#: Rows of a batch that exist as Python objects at a time.
+SLICE = 256
+
 
 def plain_words(text: bytes) -> list[bytes]:
     """Lower-case runs of digits, ASCII letters and non-ASCII characters."""
@@ -45,9 +48,13 @@ def per_text(start: Callable[[], Callable[..., Any]], returns: str | DataType):
 
     def run(parts: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         work = start()
-        for texts, *others in parts:
-            rows = zip(texts.cast(pa.binary()).to_pylist(), *(o.to_pylist() for o in others))
-            yield pa.array([work(text or b"", *rest) for text, *rest in rows], type=arrow)
+        for columns in parts:
+            yield pa.concat_arrays([applied(work, [c.slice(at, SLICE) for c in columns]) for at in range(0, max(1, len(columns[0])), SLICE)])
+
+    def applied(work: Callable[..., Any], columns: list[pa.Array]) -> pa.Array:
+        texts, *others = columns
+        rows = zip(texts.cast(pa.binary()).to_pylist(), *(o.to_pylist() for o in others))
+        return pa.array([work(text or b"", *rest) for text, *rest in rows], type=arrow)
 
     def run_one(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return run((part,) for part in parts)
