@@ -107,8 +107,9 @@ def _passages(min_words: int):
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in more than one text."""
+    # stored, so that the join can split keys that very many texts share
     repeated = rows.groupBy(key).agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a != b").select(key)
-    return rows.join(repeated, key, "left_semi")
+    return rows.join(stored(repeated, f"repeated-{key}s"), key, "left_semi")
 
 
 def repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
