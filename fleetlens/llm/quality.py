@@ -183,8 +183,10 @@ def judge(
         away = vectors.join(estimate, "group").withColumn("distance2", _distance2([F.col(f"x{i}") for i in range(size)]))
         half = stored(away.groupBy("group").agg(F.percentile_approx("distance2", 0.5).alias("half")), "quality-halves")
         estimate = _estimate(away.join(half, "group").where("distance2 <= half"))
-    known = kinds.join(estimate, "group").select(
-        F.col("kind").alias("_kind"), F.struct(*estimate.columns[1:]).alias("_estimate")
+    # stored, so that its real size decides whether the texts must be shuffled to join it
+    known = stored(
+        kinds.join(estimate, "group").select(F.col("kind").alias("_kind"), F.struct(*estimate.columns[1:]).alias("_estimate")),
+        "quality-kind-estimates",
     )
     distance2 = _distance2(_features(F.col(stats)), F.col("_estimate").getField)
     failed = fails_rules(stats)
