@@ -109,7 +109,8 @@ def train(
     )
     examples = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_id")
     fitted = examples.select("_text", "_label").repartition(1).mapInArrow(_fit, "weights binary")
-    return bytes(fitted.first()["weights"])
+    row = fitted.first()
+    return bytes(row["weights"]) if row else fit_weights([], np.zeros(0, bool)).astype("<f4").tobytes()
 
 
 def _score(weights: np.ndarray, text: bytes) -> float:
