@@ -91,24 +91,20 @@ def filter_domains(faults: DataFrame) -> DataFrame:
     )
 
 
-EXACT_BELOW = 200
+#: Log2 of the sketch's buckets: a relative error below 1%.
+SKETCH_SIZE = 14
 
 
 def fault_kpis(selected: DataFrame, approximate_vehicles: bool = False) -> DataFrame:
     """Headline figures of the selected faults.
 
-    ``approximate_vehicles`` counts distinct vehicles with a HyperLogLog++
-    sketch (relative error about 1%). A sketch can miss by one even on a few
-    dozen values, so when it reports fewer than ``EXACT_BELOW`` vehicles the
-    exact distinct count, cheap at that size, is used instead.
+    ``approximate_vehicles`` counts distinct vehicles with a HyperLogLog sketch,
+    which keeps small counts exactly and needs no shuffle of vehicle ids.
     """
     total = F.count(F.lit(1))
     vehicles = F.count_distinct("vehicle_id")
     if approximate_vehicles:
-        sketch = F.approx_count_distinct("vehicle_id", 0.01)
-        estimate = selected.agg(sketch.alias("n")).first()["n"]
-        if estimate >= EXACT_BELOW:
-            vehicles = sketch
+        vehicles = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("vehicle_id", F.lit(SKETCH_SIZE))), F.lit(0).cast("bigint"))
     critical = F.count_if(F.col("severity") == "critical")
     resolved = F.count_if(F.col("resolved"))
     return selected.agg(

@@ -43,6 +43,10 @@ HORIZON = 3
 INTERVAL_Z = 1.2816  # two-sided 80% normal interval
 CHANGEPOINT_PRIOR = 0.1
 SEASONALITY_PRIOR = 10.0
+#: Months at which the trend may bend, and the part of the series they are spread over.
+CHANGEPOINTS, CHANGEPOINT_RANGE = 25, 0.8
+#: Yearly waves in the season.
+SEASONALITY_ORDER = 5
 HIGH_RATIO = 1.4
 MEDIUM_RATIO = 1.1
 
@@ -175,11 +179,11 @@ def fit_seasonal(months: np.ndarray, y: np.ndarray, future_months: np.ndarray,
     scale = max(np.max(np.abs(y)), 1.0)
     ys = y / scale
 
-    n_cp = min(25, max(int(0.8 * n) - 1, 0))
-    changepoints = np.unique(t[1 : int(0.8 * n)])[:n_cp] if n_cp else np.array([])
-    if len(changepoints) > n_cp:
-        changepoints = changepoints[np.linspace(0, len(changepoints) - 1, n_cp).astype(int)]
-    order = max(1, min(5, (n - 2) // 4))
+    # the trend may bend at months spread evenly over the first part of the series
+    early = np.unique(t[1 : int(CHANGEPOINT_RANGE * n)])
+    spread = np.linspace(0, len(early) - 1, min(CHANGEPOINTS, len(early))).round().astype(int)
+    changepoints = early[spread]
+    order = SEASONALITY_ORDER
 
     X = _design(months, t, changepoints, order)
     X_new = _design(future_months.astype(float), t_new, changepoints, order)
@@ -228,7 +232,7 @@ def _forecast_group(pdf: pd.DataFrame, horizon: int, min_points: int, include_hi
         if not np.all(np.isfinite(yhat)):
             raise ValueError("non-finite forecast")
     except Exception as exc:
-        return pd.DataFrame([{**empty, "status": "failed", "message": str(exc)[:200]}])
+        return pd.DataFrame([{**empty, "status": "failed", "message": str(exc)}])
     observed = dict(zip(months.tolist(), pdf["y"].astype(float).tolist()))
     return pd.DataFrame(
         {

@@ -92,7 +92,8 @@ _TS_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 _DEC_TEXT = r"^-?\d+(\.\d+)?$"
 _INT_TEXT = r"^-?\d+$"
-_CSV_FIELD = r'(?:"(?:[^"]|"")*"|(?:[^",][^,]*)?)'
+# possessive, so that the length of a quoted field does not deepen the match
+_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?:[^",][^,]*)?)'
 
 
 def csv_line_ok(body: Column, fields: int) -> Column:
@@ -183,8 +184,13 @@ def _json_field(v: Column, name: str, kind: str) -> tuple[Column, Column]:
 def parse_json_lines(lines: DataFrame, layout) -> DataFrame:
     """Typed rows of JSON lines plus ``_ok`` (a complete JSON object) and ``bad_fields``."""
     v = F.try_parse_json("body")
+    # the parser stops after the first value; only a lone value fits both into a list and into a field
+    alone = (
+        F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}"))).isNotNull()
+    )
     parsed = lines.withColumn("_v", v).withColumn(
-        "_ok", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
+        "_ok", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT") & alone, F.lit(False))
     )
     fields = {n: _json_field(F.col("_v"), n, kind) for n, kind in layout}
     bad = [F.when(p & val.isNull(), 1).otherwise(0) for p, val in fields.values()]
