@@ -43,9 +43,8 @@ PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
 #: Squared distance that one text in ten thousand exceeds, were a group's vectors
 #: normally distributed (chi-squared with five degrees of freedom).
 MAX_DISTANCE2 = 25.7
-#: Squared distance within which half of such texts lie, and the factor by which
-#: the covariance of that half falls short of that of all.
-HALF_DISTANCE2, HALF_COVARIANCE = 4.351, 0.45
+#: The covariance of the nearest half of such texts, as a share of that of all.
+HALF_COVARIANCE = 0.45
 
 
 def _repeated_words(words: list[bytes]) -> int:
