@@ -4,7 +4,9 @@ Each call takes a set of landing lines (a batch or a stream micro-batch),
 drops files already recorded as read, keeps each remaining file's earliest
 delivery, and for every source appends the typed rows, quarantines corrupt
 lines and dead-letters rows with unparseable values. The files are then
-recorded as read, so a replay or a later re-delivery adds nothing.
+recorded as read, so a replay or a later re-delivery adds nothing. Each table takes
+all lines of a file in one append; a run that follows an interrupted one leaves out,
+table by table, the files whose lines are there.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.functions.runs import ts_value
 from fleetlens.operators import loads
 from fleetlens.sources import landing
 from fleetlens.sources.store import TableStore
@@ -60,7 +63,7 @@ def typed_schema(source: str) -> T.StructType:
 
 def load_landing_files(store: TableStore, records: DataFrame, run_ts: dt.datetime) -> int:
     """Load the unread files among ``records``; returns the number of files read."""
-    read_before = store.read_appended("files_read", FILES_READ).select("file_name")
+    read_before = store.read("files_read", FILES_READ).select("file_name")
     fresh = landing.first_deliveries(records).join(read_before, "file_name", "left_anti")
     store.write_version("delivery", fresh, keep_when_empty=False)
     batch = store.read("delivery")
@@ -77,32 +80,32 @@ def load_landing_files(store: TableStore, records: DataFrame, run_ts: dt.datetim
         quarantined = landing.corrupt_lines(lines, source)
         corrupt = quarantined if corrupt is None else corrupt.unionByName(quarantined)
         unparseable = letters if unparseable is None else unparseable.unionByName(letters)
-    store.append("quarantine", corrupt)
+    store.append("quarantine", loads.unseen(corrupt, store.read("quarantine", QUARANTINE), "file_name"))
     loads.append_dead_letters(store, unparseable)
     for source, lines in parsed.items():
-        store.append(f"landed_{source}", landing.typed_rows(lines, source))
+        stored = store.read(f"landed_{source}", typed_schema(source))
+        store.append(f"landed_{source}", loads.unseen(landing.typed_rows(lines, source), stored, "file_name"))
         lines.unpersist()
-    files, _ = store.append(
+    return store.append(
         "files_read",
         batch.groupBy("file_name", "source")
         .agg(F.min("landed_at").alias("landed_at"))
-        .withColumn("read_at", F.lit(run_ts).cast("timestamp")),
-    )
-    return files
+        .withColumn("read_at", ts_value(run_ts)),
+    ).rows
 
 
 def stored_summary(store: TableStore) -> DataFrame:
     """Per source: files read, data lines, corrupt lines and distinct loaded ids."""
-    files = store.read_appended("files_read", FILES_READ).groupBy("source").agg(
+    files = store.read("files_read", FILES_READ).groupBy("source").agg(
         F.count_distinct("file_name").alias("files")
     )
-    corrupt = store.read_appended("quarantine", QUARANTINE).groupBy("source").agg(
+    corrupt = store.read("quarantine", QUARANTINE).groupBy("source").agg(
         F.count(F.lit(1)).alias("corrupt_lines")
     )
     parts = []
     for source, (_, _, key) in landing.SOURCES.items():
         parts.append(
-            store.read_appended(f"landed_{source}", typed_schema(source)).agg(
+            store.read(f"landed_{source}", typed_schema(source)).agg(
                 F.lit(source).alias("source"),
                 F.count(F.lit(1)).alias("typed_lines"),
                 F.count_distinct(key).alias("loaded"),

@@ -19,13 +19,14 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas
 from fleetlens.functions.exprs import earliest_per_key, in_set, latest_per_key, month_start
-from fleetlens.sources.store import TableStore
+from fleetlens.functions.runs import as_utc, from_micros, latest_time, ts_value
+from fleetlens.sources.store import TableStore, WriteResult
 
 log = logging.getLogger(__name__)
 
@@ -70,19 +71,13 @@ LOAD_SPECS = {
 }
 
 
-def ts_value(value: dt.datetime) -> F.Column:
-    return F.lit(value).cast(T.TimestampType())
-
-
 # -- marks ----------------------------------------------------------------------------
-def default_mark() -> dt.datetime:
-    return dt.datetime(2000, 1, 1)
+DEFAULT_MARK = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def read_mark(watermarks: DataFrame, raw_table: str) -> dt.datetime:
     """The stored mark of one raw table, or 2000-01-01 when it has none."""
-    row = watermarks.where(F.col("table_name") == raw_table).agg(F.max("last_loaded_at").alias("m")).first()
-    return row["m"] if row is not None and row["m"] is not None else default_mark()
+    return latest_time(watermarks.where(F.col("table_name") == raw_table), "last_loaded_at") or DEFAULT_MARK
 
 
 def newer_than_watermark(df: DataFrame, time_col: str, mark: dt.datetime) -> DataFrame:
@@ -90,17 +85,22 @@ def newer_than_watermark(df: DataFrame, time_col: str, mark: dt.datetime) -> Dat
     return df.where(F.col(time_col) > ts_value(mark))
 
 
-def time_profile(df: DataFrame, time_col: str, mark: dt.datetime) -> dict:
-    """One pass: rows, NULL times, times at or before the mark, after it, and the max."""
+def time_profile(df: DataFrame, time_col: str, mark: dt.datetime, accepted: Column | None = None) -> dict:
+    """One pass: rows, NULL times, times at or before the mark, after it, and the max.
+
+    ``rejected`` counts the rows after the mark that are not ``accepted``.
+    """
     t = F.col(time_col)
+    after = t > ts_value(mark)
     row = df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(t.isNull()).alias("null_time"),
         F.count_if(t <= ts_value(mark)).alias("at_or_before_mark"),
-        F.count_if(t > ts_value(mark)).alias("after_mark"),
-        F.max(t).alias("max_time"),
+        F.count_if(after).alias("after_mark"),
+        F.count_if(after & ~(F.lit(True) if accepted is None else accepted)).alias("rejected"),
+        F.unix_micros(F.max(t)).alias("max_time"),
     ).first()
-    return row.asDict()
+    return {**row.asDict(), "max_time": from_micros(row["max_time"])}
 
 
 def late_row_report(tables: dict[str, DataFrame], watermarks: DataFrame) -> DataFrame:
@@ -137,14 +137,14 @@ def log_mark(store: TableStore, raw_table: str, last_loaded_at, rows_loaded: int
     One small append per load, written after the rows it covers.
     """
     entry = store.spark.createDataFrame(
-        [(raw_table, last_loaded_at, int(rows_loaded), run_ts, time.time_ns())], MARK_LOG
+        [(raw_table, last_loaded_at, int(rows_loaded), as_utc(run_ts), time.time_ns())], MARK_LOG
     )
     store.append("pipeline_watermarks", entry)
 
 
 def current_marks(store: TableStore, landed_marks: DataFrame) -> DataFrame:
     """The landed marks overridden by the latest logged mark of each table."""
-    logged = store.read_appended("pipeline_watermarks", MARK_LOG)
+    logged = store.read("pipeline_watermarks", MARK_LOG)
     base = landed_marks.select(*schemas.LOAD_WATERMARKS.names, F.lit(0).cast("long").alias("seq"))
     return latest_per_key(base.unionByName(logged), "table_name", "seq").drop("seq")
 
@@ -178,11 +178,22 @@ def dead_letter_records(
     )
 
 
+def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Batch rows whose ``key`` the stored rows lack.
+
+    The stored keys are first cut down to those that occur in the batch. A small
+    batch is broadcast for that, so a large table is read but not shuffled.
+    """
+    wanted = batch.select(F.col(key).alias("_wanted"))
+    held = stored.select(F.col(key).alias("_held"))
+    held = held.join(wanted, F.col("_held").eqNullSafe(F.col("_wanted")), "left_semi")
+    return batch.join(held, F.col(key).eqNullSafe(F.col("_held")), "left_anti")
+
+
 def append_dead_letters(store: TableStore, letters: DataFrame) -> int:
     """Append dead letters not stored yet; a replay appends nothing."""
-    stored = store.read_appended("dead_letter_queue", DEAD_LETTERS).select("dead_letter_id")
-    rows, _ = store.append("dead_letter_queue", letters.join(stored, "dead_letter_id", "left_anti"))
-    return rows
+    stored = store.read("dead_letter_queue", DEAD_LETTERS)
+    return store.append("dead_letter_queue", unseen(letters, stored, "dead_letter_id")).rows
 
 
 # -- insert-only, upsert and full loads -------------------------------------------------
@@ -192,7 +203,7 @@ def insert_new_records(batch: DataFrame, target_keys: DataFrame, key: str) -> Da
     Stored rows are never updated: an id already in the target is skipped even
     when its new row differs.
     """
-    return earliest_per_key(batch, key).join(target_keys.select(key), key, "left_anti")
+    return earliest_per_key(unseen(batch, target_keys, key), key)
 
 
 def upsert_by_key(target: DataFrame, updates: DataFrame, key: str, order_col: str = "landed_at") -> DataFrame:
@@ -211,23 +222,41 @@ def stamp(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
 EVENT_MONTH = "event_month"
 
 
+def read_raw(store: TableStore, spec: LoadSpec) -> DataFrame:
+    """A raw table as loaded so far."""
+    return store.read(spec.raw, spec.raw_schema)
+
+
+def _laid_out(spec: LoadSpec, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:
+    """Rows and partition columns of a raw table, the same for every kind of load.
+
+    Event tables have one folder per month of their event time, so month-bounded
+    readers (see ``read_raw_months``) skip the others. Rebalancing by month first
+    gives each month a few files of good size instead of one per task.
+    """
+    rows = rows.select(*spec.raw_schema.names)
+    if spec.time_col is None:
+        return rows, None
+    return rows.withColumn(EVENT_MONTH, month_start(spec.time_col)).hint("rebalance", EVENT_MONTH), [EVENT_MONTH]
+
+
 def full_load(
-    store: TableStore, spec: LoadSpec, landed: DataFrame, run_ts: dt.datetime
-) -> tuple[DataFrame | None, int]:
-    """Replace a raw table with one row per key (latest landed), stamped.
+    store: TableStore, spec: LoadSpec, landed: DataFrame, run_ts: dt.datetime, duplicates: str = "latest"
+) -> tuple[DataFrame, int]:
+    """Replace a raw table with one row per key, stamped.
 
-    Event tables are laid out by ``event_month`` (month of their event time),
-    so month-bounded readers (see ``read_raw_months``) prune whole folders.
-    An empty input is not committed, so readers keep the previous table.
+    ``duplicates`` says what to do with ids that are NULL or repeated: keep the
+    ``latest`` landed row of each, ``fail`` the load, or send all their rows to
+    the dead letters (``dead_letter``). An empty input keeps the previous table.
     Returns the table as read back and the rows written.
     """
-    rows = stamp(latest_per_key(landed, spec.key), run_ts)
-    partition_by = None
-    if spec.time_col is not None:
-        rows = rows.withColumn(EVENT_MONTH, month_start(spec.time_col))
-        partition_by = [EVENT_MONTH]
+    if duplicates == "latest":
+        landed = latest_per_key(landed, spec.key)
+    else:
+        landed = enforce_keys(store, landed, spec.raw, spec.key, run_ts, dead_letter=duplicates == "dead_letter")
+    rows, partition_by = _laid_out(spec, stamp(landed, run_ts))
     result = store.write_version(spec.raw, rows, keep_when_empty=True, partition_by=partition_by)
-    return store.read(spec.raw, spec.raw_schema), result.rows
+    return read_raw(store, spec), result.rows
 
 
 def read_raw_months(store: TableStore, spec: LoadSpec, first_month: dt.date, last_month: dt.date) -> DataFrame:
@@ -241,28 +270,36 @@ def read_raw_months(store: TableStore, spec: LoadSpec, first_month: dt.date, las
     return table.where(months).select(*spec.raw_schema.names)
 
 
-def full_load_vehicles(
-    store: TableStore, landed: DataFrame, run_ts: dt.datetime
-) -> tuple[DataFrame | None, int, int]:
-    """Replace the vehicle table, setting aside every vehicle whose VIN is shared.
+def set_aside_shared_vins(
+    store: TableStore, vehicles: DataFrame, stored: DataFrame | None, run_ts: dt.datetime
+) -> tuple[DataFrame, int]:
+    """Vehicles whose VIN no other new or stored vehicle has, and the number of others.
 
-    The current row per vehicle is taken first; a VIN held by two or more of
-    those vehicles rejects all of them to the dead letters.
+    The others all go to the dead letters.
     """
-    spec = LOAD_SPECS["vehicles"]
-    current = latest_per_key(landed, "vehicle_id")
+    vins = vehicles.select("vin") if stored is None else vehicles.select("vin").unionAll(stored.select("vin"))
     shared = (
-        current.where(F.col("vin").isNotNull())
+        vins.where(F.col("vin").isNotNull())
         .groupBy("vin")
         .agg(F.count(F.lit(1)).alias("_holders"))
         .where(F.col("_holders") > 1)
         .select("vin")
     )
-    rejected = current.join(shared, "vin", "left_semi")
-    kept = current.join(shared, "vin", "left_anti")
-    dead = append_dead_letters(store, dead_letter_records(rejected, spec.raw, "vehicle_id", DUPLICATE_VIN, run_ts))
-    result = store.write_version(spec.raw, stamp(kept, run_ts).select(*spec.raw_schema.names), keep_when_empty=True)
-    return store.read(spec.raw, spec.raw_schema), result.rows, dead
+    rejected = vehicles.join(shared, "vin", "left_semi").select(*vehicles.columns)
+    append_dead_letters(store, dead_letter_records(rejected, "raw_vehicles", "vehicle_id", DUPLICATE_VIN, run_ts))
+    return vehicles.join(shared, "vin", "left_anti").select(*vehicles.columns), rejected.count()
+
+
+def full_load_vehicles(store: TableStore, landed: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame, int, int]:
+    """Replace the vehicle table, setting aside every vehicle whose VIN is shared.
+
+    The current row per vehicle is taken first; a VIN held by two or more of
+    those vehicles rejects all of them to the dead letters.
+    """
+    spec = LOAD_SPECS["vehicles"]
+    kept, rejected = set_aside_shared_vins(store, latest_per_key(landed, "vehicle_id"), None, run_ts)
+    result = store.write_version(spec.raw, _laid_out(spec, stamp(kept, run_ts))[0], keep_when_empty=True)
+    return read_raw(store, spec), result.rows, rejected
 
 
 class DuplicateKeyError(RuntimeError):
@@ -296,14 +333,22 @@ def enforce_keys(
 
 
 # -- incremental loads -------------------------------------------------------------------
+def append_new_rows(store: TableStore, spec: LoadSpec, candidates: DataFrame, run_ts: dt.datetime) -> WriteResult:
+    """Append the candidates whose ids the raw table lacks."""
+    new_rows = insert_new_records(candidates, read_raw(store, spec), spec.key)
+    return store.append(spec.raw, *_laid_out(spec, stamp(new_rows, run_ts)))
+
+
 @dataclass
 class LoadResult:
     table: str
-    inserted: int
-    dead_letters: int
+    rows_read: int
     late_rows: int
+    rejected: int
+    dead_letters: int  # invalid rows that had no dead letter yet
+    inserted: int
     mark: dt.datetime
-    batch_path: str | None
+    batch: WriteResult
 
 
 def incremental_load(
@@ -313,13 +358,15 @@ def incremental_load(
     watermarks: DataFrame,
     run_ts: dt.datetime,
     lookback: dt.timedelta = dt.timedelta(0),
+    unique_vins: bool = False,
 ) -> LoadResult:
     """One incremental run of one raw table; logs its new mark and returns its result.
 
     ``lookback`` re-examines rows up to that long before the mark, so rows
     that arrive a little late are still picked up; the anti join on ids keeps
     rows loaded before from being inserted twice. The default of zero keeps the
-    strict "after the mark" rule.
+    strict "after the mark" rule. ``unique_vins`` sets aside new vehicles whose
+    VIN another vehicle has.
 
     Rows after the stored mark are candidates (facts only; vehicles have no
     time filter). Invalid fault severities go to dead letters. Of the rest,
@@ -327,32 +374,34 @@ def incremental_load(
     The new mark is the greater of the old one and the latest event time of
     the whole input, rejects included; for vehicles it is the run time.
     """
-    target = store.read_appended(spec.raw, spec.raw_schema)
-    dead = 0
+    target = read_raw(store, spec)
+    late = rejected = dead = 0
+    candidates = landed
     if spec.time_col is None:
-        candidates = landed
-        late = 0
-        new_mark = run_ts
+        rows_read = landed.count()
+        new_mark = as_utc(run_ts)
     else:
         old_mark = read_mark(watermarks, spec.raw)
-        profile = time_profile(landed, spec.time_col, old_mark - lookback)
-        late = int(profile["rows"] - profile["after_mark"])
-        latest = profile["max_time"]
-        new_mark = max(old_mark, latest) if latest is not None else old_mark
+        accepted = in_set("severity", schemas.SEVERITIES) if spec.validate_severity else None
+        profile = time_profile(landed, spec.time_col, old_mark - lookback, accepted)
+        rows_read, rejected = profile["rows"], profile["rejected"]
+        late = rows_read - profile["after_mark"]
+        new_mark = max(old_mark, profile["max_time"] or old_mark)
         candidates = newer_than_watermark(landed, spec.time_col, old_mark - lookback)
     if spec.validate_severity:
         flagged = split_valid_rows(candidates)
-        rejected = flagged.where(~F.col("is_valid")).drop("is_valid")
-        dead = append_dead_letters(
-            store, dead_letter_records(rejected, spec.raw, spec.key, INVALID_SEVERITY, run_ts)
-        )
+        invalid = flagged.where(~F.col("is_valid")).drop("is_valid")
+        letters = dead_letter_records(invalid, spec.raw, spec.key, INVALID_SEVERITY, run_ts)
+        dead = append_dead_letters(store, letters)
         candidates = flagged.where("is_valid").drop("is_valid")
-    new_rows = stamp(insert_new_records(candidates, target, spec.key), run_ts).select(*spec.raw_schema.names)
-    inserted, path = store.append(spec.raw, new_rows)
-    log_mark(store, spec.raw, new_mark, inserted, run_ts)
+    new_rows = insert_new_records(candidates, target, spec.key)
+    if unique_vins and spec.source == "vehicles":
+        new_rows, rejected = set_aside_shared_vins(store, new_rows, target, run_ts)
+    batch = store.append(spec.raw, *_laid_out(spec, stamp(new_rows, run_ts)))
+    log_mark(store, spec.raw, new_mark, batch.rows, run_ts)
     if late:
         log.info("%s: %d late or timeless rows skipped", spec.raw, late)
-    return LoadResult(spec.raw, inserted, dead, late, new_mark, path)
+    return LoadResult(spec.raw, rows_read, late, rejected, dead, batch.rows, new_mark, batch)
 
 
 def run_incremental(
@@ -362,11 +411,12 @@ def run_incremental(
     landed_marks: DataFrame,
     run_ts: dt.datetime,
     lookback: dt.timedelta = dt.timedelta(0),
+    unique_vins: bool = False,
 ) -> tuple[LoadResult, DataFrame]:
     """Incremental load of one source; returns the result and the inserted rows."""
     spec = LOAD_SPECS[source]
-    result = incremental_load(store, spec, landed, current_marks(store, landed_marks), run_ts, lookback)
-    return result, store.read_batch(result.batch_path, spec.raw_schema)
+    result = incremental_load(store, spec, landed, current_marks(store, landed_marks), run_ts, lookback, unique_vins)
+    return result, store.read_batch(result.batch, spec.raw_schema)
 
 
 def watermark_status(marks: DataFrame) -> DataFrame:

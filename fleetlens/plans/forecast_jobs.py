@@ -60,27 +60,26 @@ def risk_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.risk_table(forecast.forecast_linear(build_series(_tables(spark, tables_dir))))
 
 
-def _write_forecast_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
-    store = _store(spark, name)
+def _write_forecast_mart(store: TableStore, mart: DataFrame) -> DataFrame:
+    """Replace the forecast table; without a forecast the old rows stay."""
     result = store.write_version("mart_failure_forecast", mart, keep_when_empty=True)
     if not result.committed:
         log.warning("no forecast produced; the previous forecast table stays")
     return store.read("mart_failure_forecast", mart.schema)
 
 
-def mart_failure_forecast(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def mart_failure_forecast(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None,
+                          store: TableStore | None = None) -> DataFrame:
     """The forecast table from the linear mode, replacing the previous one."""
     t = _tables(spark, tables_dir)
     stamp = resolve_run_ts(run_ts, t.fault_codes)
     mart = forecast.forecast_mart(forecast.forecast_linear(build_series(t)), stamp)
-    return _write_forecast_mart(spark, "mart_failure_forecast", mart)
+    return _write_forecast_mart(store or _store(spark, "mart_failure_forecast"), mart)
 
 
 def risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast rows per risk tier (linear mode)."""
-    t = _tables(spark, tables_dir)
-    stamp = resolve_run_ts(None, t.fault_codes)
-    return forecast.risk_summary(forecast.forecast_mart(forecast.forecast_linear(build_series(t)), stamp))
+    return forecast.risk_summary(risk_tier(spark, tables_dir))
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,17 +87,14 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_backtest(build_series(_tables(spark, tables_dir)))
 
 
-def forecast_refresh(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def forecast_refresh(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None,
+                     store: TableStore | None = None) -> DataFrame:
     """Monthly run: series, seasonal fit per component, risk tiers, forecast table."""
     t = _tables(spark, tables_dir)
     stamp = resolve_run_ts(run_ts, t.fault_codes)
-    store = _store(spark, "forecast_refresh")
+    store = store or _store(spark, "forecast_refresh")
     series = build_series(t)
     store.write_version("fault_series", series, keep_when_empty=False)
     series = store.read("fault_series")
     fitted = forecast.with_historical_mean(seasonal_forecasts(store, series), series)
-    mart = forecast.forecast_mart(fitted, stamp)
-    result = store.write_version("mart_failure_forecast", mart, keep_when_empty=True)
-    if not result.committed:
-        log.warning("no forecast produced; the previous forecast table stays")
-    return store.read("mart_failure_forecast", mart.schema)
+    return _write_forecast_mart(store, forecast.forecast_mart(fitted, stamp))

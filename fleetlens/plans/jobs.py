@@ -1,22 +1,27 @@
 """Runnable jobs: each takes a session and the folder of landed tables.
 
 A job reads the landed tables, runs one operator chain and returns a
-DataFrame. Jobs whose product is a stored table write it to a fresh run folder
-under the shared folder (``fleetlens.store.dir`` or ``spark.checkpoint.dir``)
-and return the table as read back, which also cuts the lineage.
+DataFrame. Jobs whose product is a stored table write it to the ``store`` they are
+given, replacing its previous version, or else to a fresh folder under the shared
+folder (``fleetlens.store.dir`` or ``spark.checkpoint.dir``). They return the table
+as read back, which also cuts the lineage.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.runs import resolve_run_ts
+from fleetlens.functions.runs import resolve_run_ts, ts_value
 from fleetlens.operators import anomaly, dashboard, marts, service, staging
 from fleetlens.session import new_run_dir, prepare_session
 from fleetlens.sources.store import TableStore
 from fleetlens.sources.tables import FleetTables
 
+log = logging.getLogger(__name__)
+
 
 def _tables(spark: SparkSession, tables_dir: str) -> FleetTables:
     prepare_session(spark)
@@ -24,7 +29,7 @@ def _tables(spark: SparkSession, tables_dir: str) -> FleetTables:
 
 
 def _store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, new_run_dir(spark, job), fresh=True)
+    return TableStore(spark, new_run_dir(spark, job))
 
 
 def _write_and_read(store: TableStore, name: str, df: DataFrame) -> DataFrame:
@@ -311,42 +316,40 @@ def ordered_mart_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- raw-table marts --------------------------------------------------------------
-def _stamped_mart(spark, name, build, t, run_ts, *inputs):
+def _stamped_mart(spark, store, name, mart, run_ts, *inputs) -> DataFrame:
+    """Replace a stored mart, stamped; the previous version stays readable until then."""
     stamp = resolve_run_ts(run_ts, *inputs)
-    mart = build(t)
-    stored = _write_and_read(_store(spark, name), name, mart.withColumn("updated_at", F.lit(stamp).cast("timestamp")))
-    return stored
+    store = store or _store(spark, name)
+    result = store.write_version(name, mart.withColumn("updated_at", ts_value(stamp)), keep_when_empty=False)
+    log.info("%s: %d rows", name, result.rows)
+    return store.read(name)
 
 
-def raw_mart_mttr_by_component(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+def raw_mart_mttr_by_component(spark: SparkSession, tables_dir: str, run_ts=None, store=None) -> DataFrame:
     """Repair hours per component, severity and month from raw repairs; replaced and stamped."""
     t = _tables(spark, tables_dir)
-    return _stamped_mart(
-        spark, "mart_mttr_by_component", build_raw_mart_mttr_by_component, t, run_ts, t.repair_logs
-    ).drop("updated_at")
+    mart = build_raw_mart_mttr_by_component(t)
+    return _stamped_mart(spark, store, "raw_mart_mttr_by_component", mart, run_ts, t.repair_logs).drop("updated_at")
 
 
-def raw_mart_failure_rates(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+def raw_mart_failure_rates(spark: SparkSession, tables_dir: str, run_ts=None, store=None) -> DataFrame:
     """Unresolved share per vehicle, component and month from raw faults; replaced and stamped."""
-    t = _tables(spark, tables_dir)
-    return _stamped_mart(
-        spark, "mart_failure_rates", build_raw_mart_failure_rates, t, run_ts, t.fault_codes
-    ).drop("updated_at")
+    return materialize_mart(spark, tables_dir, run_ts, store).drop("updated_at")
 
 
-def raw_mart_vehicle_health(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+def raw_mart_vehicle_health(spark: SparkSession, tables_dir: str, run_ts=None, store=None) -> DataFrame:
     """Battery means with the month's faults and true repair cost; replaced and stamped."""
     t = _tables(spark, tables_dir)
     return _stamped_mart(
-        spark, "mart_vehicle_health", build_raw_mart_vehicle_health, t, run_ts,
+        spark, store, "raw_mart_vehicle_health", build_raw_mart_vehicle_health(t), run_ts,
         t.telemetry, t.fault_codes, t.repair_logs,
     ).drop("updated_at")
 
 
-def materialize_mart(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+def materialize_mart(spark: SparkSession, tables_dir: str, run_ts=None, store=None) -> DataFrame:
     """Rebuild the raw failure-rate mart as a new version and switch readers to it."""
     t = _tables(spark, tables_dir)
-    return _stamped_mart(spark, "mart_failure_rates", build_raw_mart_failure_rates, t, run_ts, t.fault_codes)
+    return _stamped_mart(spark, store, "raw_mart_failure_rates", build_raw_mart_failure_rates(t), run_ts, t.fault_codes)
 
 
 # -- service operations -------------------------------------------------------------

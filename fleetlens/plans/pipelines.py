@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.functions.exprs import in_set
-from fleetlens.functions.runs import resolve_run_ts
+from fleetlens.functions.runs import EPOCH, resolve_run_ts, ts_value
 from fleetlens.schemas import SEVERITIES
 from fleetlens.operators import anomaly, dashboard, forecast, loads, marts, quality, staging
 from fleetlens.plans import forecast_jobs, load_jobs, quality_jobs
@@ -32,19 +34,19 @@ log = logging.getLogger(__name__)
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None,
-                  strict: bool = False) -> DataFrame:
-    """One scheduled daily run; returns ``(step, table_name, rows)`` in run order."""
+                  strict: bool = False, store: TableStore | None = None) -> DataFrame:
+    """One scheduled daily run; returns ``(step, table_name, rows)`` in run order.
+
+    With the ``store`` of the day before, only what is new since then is loaded.
+    """
     t = _tables(spark, tables_dir)
     stamp = resolve_run_ts(run_ts, *[t.table(s) for s in load_jobs.INGEST_ORDER])
-    store = _store(spark, "daily_refresh")
+    store = store or _store(spark, "daily_refresh")
     report: list[tuple[str, str, int]] = []
     for result in load_jobs.ingest_all(spark, tables_dir, store, stamp):
         report.append(("ingest", result.table, result.inserted))
 
-    raw = {
-        spec.raw: store.read_appended(spec.raw, spec.raw_schema)
-        for spec in (loads.LOAD_SPECS[s] for s in load_jobs.INGEST_ORDER)
-    }
+    raw = {spec.raw: loads.read_raw(store, spec) for spec in (loads.LOAD_SPECS[s] for s in load_jobs.INGEST_ORDER)}
     checks = quality_jobs.raw_table_checks(raw)
     store.write_version("raw_checks_report", checks, keep_when_empty=False)
     checks = store.read("raw_checks_report")
@@ -61,7 +63,8 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | No
         ),
     }
     for name, mart in built.items():
-        result = store.write_version(name, mart.withColumn("updated_at", F.lit(stamp).cast("timestamp")),
+        # The marts of the model layer have the same names, so these are stored as raw ones.
+        result = store.write_version(f"raw_{name}", mart.withColumn("updated_at", ts_value(stamp)),
                                      keep_when_empty=False)
         report.append(("transform", name, result.rows))
     return spark.createDataFrame(report, "step string, table_name string, rows long")
@@ -93,11 +96,11 @@ def build_model_marts(spark: SparkSession, tables_dir: str, store: TableStore) -
                                                 "mart_anomaly_alerts")}
 
 
-def model_build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and test the model marts; returns the alert mart."""
-    store = _store(spark, "model_build_marts")
+def model_build_marts(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Build the model marts, test the stored ones and return the alert mart."""
+    store = store or _store(spark, "model_build_marts")
     built = build_model_marts(spark, tables_dir, store)
-    tests = quality_jobs.model_tests_report(_tables(spark, tables_dir))
+    tests = quality_jobs.model_tests_report(_tables(spark, tables_dir), built)
     store.write_version("model_tests_report", tests, keep_when_empty=False)
     failing = store.read("model_tests_report").where(~F.col("success")).count()
     if failing:
@@ -105,8 +108,9 @@ def model_build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly.mart_anomaly_alerts(built["mart_anomaly_alerts"])
 
 
-def publish_tables(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Copy raw tables, the forecast and four marts to a serving store."""
+def publish_tables(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None,
+                   store: TableStore | None = None) -> DataFrame:
+    """Copy raw tables, the forecast and four marts to a serving store (``store``)."""
     t = _tables(spark, tables_dir)
     stamp = resolve_run_ts(run_ts, *[t.table(s) for s in load_jobs.INGEST_ORDER])
     work = _store(spark, "publish_build")
@@ -121,8 +125,7 @@ def publish_tables(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | N
     built = build_model_marts(spark, tables_dir, work)
     tables += [(name, built[name]) for name in ("mart_mttr", "mart_failure_rates", "mart_vehicle_health",
                                                  "mart_anomaly_alerts")]
-    serving = TableStore(spark, f"{work.root}/serving", fresh=True)
-    return loads.publish_tables(serving, tables)
+    return loads.publish_tables(store or _store(spark, "serving"), tables)
 
 
 def dashboard_views(faults: DataFrame, repairs: DataFrame, health: DataFrame, alerts: DataFrame,
@@ -153,6 +156,58 @@ def dashboard_views(faults: DataFrame, repairs: DataFrame, health: DataFrame, al
     }
 
 
+# Columns that name a row of each dashboard view; views without any have one row.
+VIEW_KEYS = {
+    "fault_kpis": (), "repair_kpis": (), "cost_kpis": (), "alert_summary": (),
+    "monthly_fault_trend": ("month",), "monthly_repair_spend": ("month",), "fleet_soh_trend": ("period_month",),
+    "faults_by_severity": ("severity",), "faults_by_component": ("component",), "mttr_by_component": ("component",),
+    "cost_by_component": ("component",), "cost_by_root_cause": ("root_cause",), "parts_vs_labor": ("cost_type",),
+    "cost_by_service_center": ("service_center",), "top_vehicles_by_faults": ("vehicle_id",),
+    "mart_failure_forecast": ("component", "forecast_month"), "risk_summary": ("risk_tier",),
+    "top_anomalies": ("vehicle_id", "component", "period_month"),
+}
+
+
+def view_figures(view: str, rows: DataFrame) -> DataFrame:
+    """One row per number in a view: (view, label, measure, value)."""
+    keys = VIEW_KEYS[view]
+    numbers = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in keys]
+    label = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]) if keys else F.lit("")
+    measures = F.array(*[
+        F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in numbers
+    ])
+    return rows.select(F.lit(view).alias("view"), label.alias("label"), F.inline(measures))
+
+
+def dashboard_figures(spark: SparkSession, tables_dir: str,
+                      selection: dashboard.DashboardFilter = dashboard.DashboardFilter()) -> DataFrame:
+    """Every number of the dashboard for one filter selection, as one long table.
+
+    The tables that several views share are written once and read back.
+    """
+    t = _tables(spark, tables_dir)
+    store = _store(spark, "dashboard_figures")
+
+    def kept(name: str, df: DataFrame) -> DataFrame:
+        store.write_version(name, df, keep_when_empty=False)
+        return store.read(name)
+
+    faults = kept("faults", staging.dedup_faults(t.fault_codes))
+    repairs = kept("repairs", staging.dedup_repairs(t.repair_logs))
+    health = marts.telemetry_monthly(staging.stg_telemetry(t.telemetry))
+    staged = faults.where(F.col("vehicle_id").isNotNull() & in_set("severity", SEVERITIES))
+    rates = marts.mart_failure_rates(staging.int_vehicle_faults(
+        staging.rename_staged_faults(staged), staging.stg_vehicles(t.vehicles)))
+    alerts = kept("alerts", anomaly.mart_anomaly_alerts(anomaly.fault_zscores(rates)))
+    mart = kept("forecast", forecast.forecast_mart(forecast.forecast_linear(forecast.fault_series(faults)), EPOCH))
+    views = {
+        **dashboard_views(faults, repairs, health, alerts, selection),
+        "mart_failure_forecast": mart,
+        "risk_summary": forecast.risk_summary(mart),
+    }
+    return reduce(DataFrame.unionAll, [view_figures(name, views[name]) for name in VIEW_KEYS])
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str,
                       selection: dashboard.DashboardFilter = dashboard.DashboardFilter()) -> DataFrame:
     """Compute and store every dashboard view; returns ``(view, rows)``.

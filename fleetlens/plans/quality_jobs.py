@@ -69,8 +69,12 @@ def quality_gate(spark: SparkSession, tables_dir: str, strict: bool = False) ->
     return gate_rows
 
 
-def model_tests_report(t: FleetTables) -> DataFrame:
-    """The 37 model tests over raw (one row per id), staged, enriched and mart tables."""
+def model_tests_report(t: FleetTables, built: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The 37 model tests over raw (one row per id), staged, enriched and mart tables.
+
+    Marts in ``built`` are tested as they are; the others are computed.
+    """
+    built = built or {}
     raw = {
         "raw_vehicles": staging.dedup_vehicles(t.vehicles),
         "raw_fault_codes": staging.dedup_faults(t.fault_codes),
@@ -88,8 +92,9 @@ def model_tests_report(t: FleetTables) -> DataFrame:
         "stg_telemetry": staging.stg_telemetry(t.telemetry),
         "int_vehicle_faults": staging.int_vehicle_faults(sf, sv),
         "int_repair_enriched": staging.int_repair_enriched(sr, sf, sv),
-        "mart_mttr": build_mart_mttr(t),
-        "mart_anomaly_alerts": anomaly.mart_anomaly_alerts(anomaly.fault_zscores(build_mart_failure_rates(t))),
+        "mart_mttr": built["mart_mttr"] if built else build_mart_mttr(t),
+        "mart_anomaly_alerts": built["mart_anomaly_alerts"] if built else anomaly.mart_anomaly_alerts(
+            anomaly.fault_zscores(build_mart_failure_rates(t))),
     }
     return quality.run_rules(tables, quality.model_test_rules(), "model_tests", unique_counts_values=True)
 

@@ -21,29 +21,6 @@ ROOT_CAUSES = (
     "unknown",
 )
 
-# Vehicle components a fault or repair can name.
-COMPONENTS = (
-    "battery_pack",
-    "motor_controller",
-    "charging_system",
-    "brake_system",
-    "thermal_management",
-    "ota_module",
-    "suspension",
-    "hvac",
-)
-
-# Load state: the mark used when a table has never been loaded.
-DEFAULT_MARK = "2000-01-01 00:00:00"
-
-# Raw table names under which loads, marks and dead letters are kept.
-RAW_TABLE_NAMES = {
-    "vehicles": "raw_vehicles",
-    "fault_codes": "raw_fault_codes",
-    "repair_logs": "raw_repair_logs",
-    "telemetry": "raw_telemetry",
-}
-
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
@@ -109,6 +86,20 @@ TELEMETRY = _struct(
     ("landed_at", T.TimestampType()),
 )
 
+CHARGING_SESSIONS = _struct(
+    ("session_id", T.LongType()),
+    ("vehicle_id", T.StringType()),
+    ("charger_type", T.StringType()),
+    ("site_id", T.StringType()),
+    ("started_at", T.TimestampType()),
+    ("ended_at", T.TimestampType()),
+    ("start_soc_pct", T.IntegerType()),
+    ("end_soc_pct", T.IntegerType()),
+    ("energy_kwh", T.DecimalType(7, 2)),
+    ("peak_power_kw", T.DecimalType(6, 1)),
+    ("landed_at", T.TimestampType()),
+)
+
 LANDING_RECORDS = _struct(
     ("record_id", T.LongType()),
     ("file_name", T.StringType()),
@@ -130,6 +121,7 @@ TABLE_SCHEMAS = {
     "fault_codes": FAULT_CODES,
     "repair_logs": REPAIR_LOGS,
     "telemetry": TELEMETRY,
+    "charging_sessions": CHARGING_SESSIONS,
     "landing_records": LANDING_RECORDS,
     "load_watermarks": LOAD_WATERMARKS,
 }

@@ -1,13 +1,12 @@
-"""A folder of Parquet tables with atomic replacement and idempotent appends.
+"""A folder of Parquet tables that lasts between runs.
 
 Plain Parquet folders cannot be overwritten while they are being read (Spark
-deletes the old files before the new ones exist), and they have no ``MERGE``.
-So a *replaced* table is written as a new version folder, and readers are
-switched to it by appending one row to the table's manifest only after the
-write job has committed. Readers look up the newest manifest row, so they see
-the old version or the new one, never a mix. An *appended* table (raw rows,
-dead letters) is a plain folder that only ever grows; the loaders make their
-appends idempotent with anti joins on ids, so a replay adds nothing.
+deletes the old files before the new ones exist), and a job that dies during its
+final commit can leave half of its files behind. So every write goes to a batch
+folder of its own, and an empty marker file, made after the write has finished,
+lets readers see it. A batch either replaces the table or adds to it; readers take
+the newest replacing batch and all later additions. They see the state before a
+write or after it, never a mix, and what a crashed job left is never read.
 
 One writer per table is assumed, as for the scheduled loads.
 """
@@ -15,21 +14,14 @@ One writer per table is assumed, as for the scheduled loads.
 from __future__ import annotations
 
 import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
+REPLACES = "replaces"
+ADDS = "adds"
 
 
 @dataclass
@@ -43,128 +35,88 @@ class WriteResult:
 class TableStore:
     """Tables under one root folder, shared by all executors."""
 
-    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
-        """``fresh`` declares that ``root`` is a new folder made for this run,
-        so a table not written through this object does not exist yet and is
-        read as empty without touching storage."""
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fresh = fresh
-        self._ensured: set[str] = set()
-        self._committed: set[str] = set()
-        self._latest: dict[str, str] = {}
+        self._last_seq = 0
+
+    # -- commit markers --------------------------------------------------------
+    def _path(self, text: str):
+        """A path and its file system, through the classes Spark itself uses."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(text)
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _commit(self, name: str, seq: int, kind: str) -> None:
+        path, fs = self._path(f"{self.root}/{name}/_commits/{seq}.{kind}")
+        fs.create(path, False).close()
+
+    def _visible(self, name: str) -> list[str]:
+        """Folders of the newest replacing batch and of the additions after it."""
+        path, fs = self._path(f"{self.root}/{name}/_commits")
+        if not fs.exists(path):
+            return []
+        commits = sorted(
+            (int(seq), kind) for seq, kind in (f.getPath().getName().split(".") for f in fs.listStatus(path))
+        )
+        start = max((seq for seq, kind in commits if kind == REPLACES), default=0)
+        return [self._batch(name, seq) for seq, _ in commits if seq >= start]
 
-    # -- paths -------------------------------------------------------------
-    def _table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _batch(self, name: str, seq: int) -> str:
+        return f"{self.root}/{name}/batch={seq}"
 
-    def _manifest(self, name: str) -> str:
-        return f"{self._table_dir(name)}/_manifest"
+    # -- writing ---------------------------------------------------------------
+    def _write(self, name: str, df: DataFrame, kind: str, commit_empty: bool, partition_by) -> WriteResult:
+        seq = self._last_seq = max(time.time_ns(), self._last_seq + 1)
+        path = self._batch(name, seq)
+        obs = Observation(f"rows_{name}_{seq}")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        rows = int(obs.get["rows"])
+        committed = rows > 0 or commit_empty
+        if committed:
+            self._commit(name, seq, kind)
+        return WriteResult(name, rows, path if committed else None, committed)
 
-    # -- replaced tables -----------------------------------------------------
     def write_version(
         self, name: str, df: DataFrame, *, keep_when_empty: bool = True, partition_by: list[str] | None = None
     ) -> WriteResult:
-        """Write ``df`` as a new version of ``name`` and switch readers to it.
+        """Replace ``name`` by ``df``.
 
         The row count is observed during the write, so the data is computed
         once. With ``keep_when_empty`` an empty result is not committed and
-        readers keep the previous version. ``partition_by`` lays the version
-        out in one folder per value, so filters on those columns prune files.
+        readers keep the previous version. ``partition_by`` lays the table
+        out in one folder per value, so filters on those columns prune files;
+        later additions must use the same columns.
         """
-        seq = time.time_ns()
-        path = f"{self._table_dir(name)}/v-{seq}-{uuid.uuid4().hex[:8]}"
-        obs = Observation(f"rows_{name}_{seq}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        rows = int(obs.get["rows"])
-        if rows == 0 and keep_when_empty:
-            return WriteResult(name, 0, None, False)
-        pointer = self.spark.range(1).select(
-            F.lit(seq).cast("long").alias("seq"),
-            F.lit(path).alias("path"),
-            F.lit(rows).cast("long").alias("rows"),
-            F.current_timestamp().alias("committed_at"),
-        )
-        self.append(f"{name}/_manifest", pointer)
-        self._committed.add(name)
-        self._latest[name] = path
-        return WriteResult(name, rows, path, True)
+        return self._write(name, df, REPLACES, not keep_when_empty, partition_by)
 
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> WriteResult:
+        """Add rows to ``name``; its result names the batch, to read back what was added."""
+        return self._write(name, df, ADDS, False, partition_by)
+
+    # -- reading ---------------------------------------------------------------
     def has_version(self, name: str) -> bool:
-        """Whether ``name`` has a committed version (checked without probing paths)."""
-        if name not in self._committed and not self.fresh:
-            self.ensure(f"{name}/_manifest", MANIFEST_SCHEMA)
-            if self._manifest_rows(name).limit(1).count():
-                self._committed.add(name)
-        return name in self._committed
-
-    def _manifest_rows(self, name: str) -> DataFrame:
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest(name))
-
-    def latest_path(self, name: str) -> str | None:
-        """Path of the newest committed version, or None.
-
-        A version committed through this store object is remembered, so
-        reading it back needs no manifest lookup; other versions (written by
-        an earlier run) are found in the manifest.
-        """
-        if name in self._latest:
-            return self._latest[name]
-        if not self.has_version(name):
-            return None
-        manifest = self._manifest_rows(name)
-        row = manifest.agg(F.max_by("path", "seq").alias("path")).first()
-        return None if row is None else row["path"]
+        """Whether anything has been committed to ``name``."""
+        return bool(self._visible(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """The newest committed version of ``name``; None (or empty) if absent.
+        """The rows of ``name``; without any commit None, or no rows if a schema is given.
 
-        With ``schema`` only its columns are returned (partition columns of a
-        partitioned version are dropped); without it, partition columns are
-        included so callers can filter on them.
+        With ``schema`` only its columns are returned; without it, partition
+        columns are included so callers can filter on them.
         """
-        path = self.latest_path(name)
-        if path is None:
-            return None if schema is None else self.spark.createDataFrame([], schema)
-        if schema is None:
-            return self.spark.read.parquet(path)
-        return self.spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return self._read(name, self._visible(name), schema)
 
-    # -- appended tables -----------------------------------------------------
-    def append(self, name: str, df: DataFrame) -> tuple[int, str]:
-        """Append rows to ``name`` as one immutable batch folder.
+    def read_batch(self, result: WriteResult, schema: T.StructType) -> DataFrame:
+        """The rows of one write."""
+        return self._read(result.table, [result.path] if result.committed else [], schema)
 
-        Returns the number of rows and the batch path, so the caller can read
-        back exactly what this append added.
-        """
-        seq = time.time_ns()
-        path = f"{self._table_dir(name)}/batch={seq}"
-        obs = Observation(f"append_{name}_{seq}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        self._ensured.add(name)
-        return int(obs.get["rows"]), path
-
-    def read_batch(self, path: str, schema: T.StructType) -> DataFrame:
-        """The rows of one append."""
-        return self.spark.read.schema(schema).parquet(path)
-
-    def ensure(self, name: str, schema: T.StructType) -> None:
-        """Create an appended table by appending an empty batch, once per store object.
-
-        Reading then never probes a missing path, and an existing table is
-        left as it is.
-        """
-        if name not in self._ensured:
-            self.append(name, self.spark.createDataFrame([], schema))
-            self._ensured.add(name)
-
-    def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
-        """All rows appended to ``name`` so far (empty if none yet)."""
-        if self.fresh and name not in self._ensured:
-            return self.spark.createDataFrame([], schema)
-        self.ensure(name, schema)
-        df = self.spark.read.parquet(self._table_dir(name))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    def _read(self, name: str, folders: list[str], schema: T.StructType | None) -> DataFrame | None:
+        if not folders:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        reader = self.spark.read.option("basePath", f"{self.root}/{name}")
+        if schema is None:
+            return reader.parquet(*folders).drop("batch")
+        return reader.schema(schema).parquet(*folders).select(*schema.names)

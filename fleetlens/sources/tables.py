@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FleetTables:
-    """Lazy handles on the six landed tables of one folder."""
+    """Lazy handles on the landed tables of one folder."""
 
     spark: SparkSession
     tables_dir: str
@@ -48,6 +48,10 @@ class FleetTables:
     def telemetry(self) -> DataFrame:
         return self.table("telemetry")
 
+    @property
+    def charging_sessions(self) -> DataFrame:
+        return self.table("charging_sessions")
+
     @property
     def landing_records(self) -> DataFrame:
         return self.table("landing_records")

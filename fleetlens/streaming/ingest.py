@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas
+from fleetlens.functions.runs import as_utc, latest_time, ts_value
 from fleetlens.operators import loads
 from fleetlens.sources.store import TableStore
 
@@ -74,13 +75,8 @@ class StreamLoad:
 
 def mark_before_epoch(store: TableStore, raw: str, epoch: int, initial: dt.datetime) -> dt.datetime:
     """The mark left by the epochs before ``epoch`` (the initial mark if none)."""
-    row = (
-        store.read_appended("mark_log", MARK_LOG)
-        .where((F.col("table_name") == raw) & (F.col("epoch") < epoch))
-        .agg(F.max("mark").alias("m"))
-        .first()
-    )
-    return max(initial, row["m"]) if row["m"] is not None else initial
+    earlier = store.read("mark_log", MARK_LOG).where((F.col("table_name") == raw) & (F.col("epoch") < epoch))
+    return max(as_utc(initial), latest_time(earlier, "mark") or as_utc(initial))
 
 
 def day_marks(batch: DataFrame, time_col: str, prior: dt.datetime) -> DataFrame:
@@ -91,7 +87,7 @@ def day_marks(batch: DataFrame, time_col: str, prior: dt.datetime) -> DataFrame:
     """
     by_day = batch.groupBy("landed_day").agg(F.max(time_col).alias("_day_max"))
     earlier = Window.orderBy("landed_day").rowsBetween(Window.unboundedPreceding, -1)
-    prior_lit = F.lit(prior).cast(T.TimestampType())
+    prior_lit = ts_value(prior)
     return by_day.select(
         "landed_day",
         F.greatest(prior_lit, F.coalesce(F.max("_day_max").over(earlier), prior_lit)).alias("_mark"),
@@ -103,7 +99,7 @@ def process_batch(cfg: StreamLoad, batch: DataFrame, epoch: int) -> None:
     """Load one micro-batch with per-day marks; safe to replay."""
     spec = cfg.spec
     store = cfg.store
-    logged = store.read_appended("mark_log", MARK_LOG).where(
+    logged = store.read("mark_log", MARK_LOG).where(
         (F.col("table_name") == spec.raw) & (F.col("epoch") == epoch)
     )
     if logged.limit(1).count():
@@ -114,8 +110,7 @@ def process_batch(cfg: StreamLoad, batch: DataFrame, epoch: int) -> None:
     # caching it (rather than writing a copy) is enough to read them once.
     batch = batch.persist()
     marks = day_marks(batch, spec.time_col, prior).persist()
-    stats = marks.agg(F.max("_day_max").alias("m")).first()
-    new_mark = max(prior, stats["m"]) if stats["m"] is not None else prior
+    new_mark = max(prior, latest_time(marks, "_day_max") or prior)
 
     flagged = batch.join(F.broadcast(marks.select("landed_day", "_mark")), "landed_day").withColumn(
         "_candidate", F.coalesce(F.col(spec.time_col) > F.col("_mark"), F.lit(False))
@@ -129,11 +124,9 @@ def process_batch(cfg: StreamLoad, batch: DataFrame, epoch: int) -> None:
             store, loads.dead_letter_records(rejected, spec.raw, spec.key, loads.INVALID_SEVERITY, cfg.run_ts)
         )
         candidates = marked.where("is_valid").drop("is_valid")
-    target = store.read_appended(spec.raw, spec.raw_schema)
-    new_rows = loads.stamp(loads.insert_new_records(candidates, target, spec.key), cfg.run_ts)
-    inserted, _ = store.append(spec.raw, new_rows.select(*spec.raw_schema.names))
+    inserted = loads.append_new_rows(store, spec, candidates, cfg.run_ts).rows
     entry = store.spark.createDataFrame(
-        [(epoch, spec.raw, new_mark, inserted, late, cfg.run_ts)], MARK_LOG
+        [(epoch, spec.raw, new_mark, inserted, late, as_utc(cfg.run_ts))], MARK_LOG
     )
     store.append("mark_log", entry)
     batch.unpersist()
@@ -165,12 +158,12 @@ def run_stream_load(spark: SparkSession, cfg: StreamLoad, max_files_per_trigger:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return cfg.store.read_appended(cfg.spec.raw, cfg.spec.raw_schema)
+    return loads.read_raw(cfg.store, cfg.spec)
 
 
 def late_rows(store: TableStore, raw: str) -> int:
     """Rows skipped as late or timeless across all applied micro-batches."""
-    row = store.read_appended("mark_log", MARK_LOG).where(F.col("table_name") == raw).agg(
+    row = store.read("mark_log", MARK_LOG).where(F.col("table_name") == raw).agg(
         F.sum("late_rows").alias("n")
     ).first()
     return int(row["n"] or 0)

@@ -59,7 +59,7 @@ DELTAS = T.StructType(
 
 def record_deltas(store: TableStore, spec: CountSpec, deltas: DataFrame, epoch: int) -> bool:
     """Append one micro-batch's deltas, summed per key; False if already logged."""
-    logged = store.read_appended(f"{spec.name}_deltas", DELTAS).where(F.col("epoch") == epoch)
+    logged = store.read(f"{spec.name}_deltas", DELTAS).where(F.col("epoch") == epoch)
     if logged.limit(1).count():
         log.info("%s: epoch %d already logged", spec.name, epoch)
         return False
@@ -75,7 +75,7 @@ def record_deltas(store: TableStore, spec: CountSpec, deltas: DataFrame, epoch:
 
 def monthly_counts(store: TableStore, spec: CountSpec) -> DataFrame:
     """Current counts per (vehicle_id, component, period_month) from the changelog."""
-    sums = store.read_appended(f"{spec.name}_deltas", DELTAS).groupBy(*KEYS).agg(
+    sums = store.read(f"{spec.name}_deltas", DELTAS).groupBy(*KEYS).agg(
         F.sum("d_count").alias("fault_count"),
         F.sum("d_critical").alias("critical_count"),
         F.sum("d_resolved").alias("resolved_count"),
@@ -156,7 +156,7 @@ def rescore_batch(spark: SparkSession, store: TableStore, vehicles: DataFrame, d
     """Log a micro-batch's staged-count deltas and rewrite the alerts of changed pairs."""
     record_deltas(store, STAGED_COUNTS, deltas, epoch)
     pairs = (
-        store.read_appended(f"{STAGED_COUNTS.name}_deltas", DELTAS)
+        store.read(f"{STAGED_COUNTS.name}_deltas", DELTAS)
         .where(F.col("epoch") == epoch)
         .select(F.col("vehicle_id").alias("_v"), F.col("component").alias("_c"))
         .distinct()

@@ -9,7 +9,7 @@ from importlib import resources
 
 import duckdb
 
-TABLES = ("vehicles", "fault_codes", "repair_logs", "telemetry", "landing_records", "load_watermarks")
+TABLES = ("vehicles", "fault_codes", "repair_logs", "telemetry", "charging_sessions", "landing_records", "load_watermarks")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

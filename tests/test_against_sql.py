@@ -4,7 +4,7 @@ repeated rows and repeated keys."""
 
 import pytest
 
-from fleetlens.plans import jobs
+from fleetlens.plans import jobs, reliability_jobs
 from compare import assert_same_rows, check_sql, duck, duck_rows, spark_rows
 
 OPERATOR_QUERIES = [
@@ -38,6 +38,18 @@ def test_query_matches_sql(spark, folder, name):
     assert_same_rows(got, want, ordered=name in ORDERED)
 
 
+RELIABILITY_QUERIES = [
+    "fault_context", "charging_battery_faults", "component_survival", "repair_comebacks", "fault_code_pairs",
+    "vehicle_history",
+]
+
+
+@pytest.mark.parametrize("name", RELIABILITY_QUERIES)
+def test_reliability_query_matches_sql(spark, folder, name):
+    got = spark_rows(getattr(reliability_jobs, name)(spark, folder))
+    assert_same_rows(got, duck_rows(duck(folder), check_sql("fleetlens.operators", name)))
+
+
 PLAN_QUERIES = {
     "quality_jobs": [
         "check_not_null", "raw_checks_suite", "contract_suites", "quality_gate", "check_accepted_values",

@@ -295,5 +295,5 @@ def test_key_constraint_fails_or_dead_letters(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     kept = loads.enforce_keys(store, faults, "raw_fault_codes", "fault_id", dt.datetime(2024, 1, 1), dead_letter=True)
     assert [r["fault_id"] for r in kept.collect()] == ["F2"]
-    letters = store.read_appended("dead_letter_queue", loads.DEAD_LETTERS).collect()
+    letters = store.read("dead_letter_queue", loads.DEAD_LETTERS).collect()
     assert sorted((r["record_key"] or "") for r in letters) == ["", "F1", "F1"]

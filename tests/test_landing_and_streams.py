@@ -115,7 +115,7 @@ def test_stream_load_with_restart_equals_one_run(spark, tmp_path):
             out = ingest.run_stream_load(spark, cfg)
         results.append(sorted((r["fault_id"], r["resolved"]) for r in out.collect()))
         assert ingest.late_rows(cfg.store, "raw_fault_codes") == 2
-        letters = cfg.store.read_appended("dead_letter_queue", loads.DEAD_LETTERS)
+        letters = cfg.store.read("dead_letter_queue", loads.DEAD_LETTERS)
         assert [r["record_key"] for r in letters.collect()] == ["C"]
     assert results[0] == results[1] == [("A", True), ("D", True)]
 

@@ -23,16 +23,16 @@ def test_versions_switch_only_after_a_commit(spark, tmp_path):
 def test_appends_are_batches_that_can_be_read_back(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     schema = spark.range(0).schema
-    assert store.read_appended("a", schema).count() == 0
-    rows, path = store.append("a", spark.range(4))
-    assert rows == 4 and store.read_batch(path, schema).count() == 4
+    assert store.read("a", schema).count() == 0
+    added = store.append("a", spark.range(4))
+    assert added.rows == 4 and store.read_batch(added, schema).count() == 4
     store.append("a", spark.range(2))
-    assert store.read_appended("a", schema).count() == 6
+    assert store.read("a", schema).count() == 6
 
 
-def test_fresh_store_reads_missing_tables_as_empty(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "fresh"), fresh=True)
-    assert store.read_appended("none", spark.range(0).schema).count() == 0
+def test_missing_tables_read_as_empty_and_leave_no_trace(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "fresh"))
+    assert store.read("none", spark.range(0).schema).count() == 0
     assert not store.has_version("none")
     assert not (tmp_path / "fresh").exists()
 
