@@ -1,4 +1,6 @@
 -- Each staged fault with its vehicle's last reading and last charging session before it.
+-- Timestamps are returned as UTC wall-clock values without a zone.
+SELECT * REPLACE (occurred_at AT TIME ZONE 'UTC' AS occurred_at, recorded_at AT TIME ZONE 'UTC' AS recorded_at, started_at AT TIME ZONE 'UTC' AS started_at) FROM (
 WITH faults AS (
   SELECT * FROM (SELECT * FROM fault_codes QUALIFY row_number() OVER (PARTITION BY fault_id ORDER BY landed_at DESC) = 1)
   WHERE vehicle_id IS NOT NULL AND severity IN ('critical', 'high', 'medium', 'low')
@@ -18,3 +20,4 @@ SELECT f.fault_id, f.vehicle_id, f.component, f.occurred_at, r.telemetry_id, r.r
        r.battery_temp_c, r.motor_temp_c, r.ota_version, s.session_id, s.charger_type, s.started_at
 FROM faults f LEFT JOIN reading r USING (fault_id) LEFT JOIN session s USING (fault_id)
 WHERE f.occurred_at IS NOT NULL
+)
