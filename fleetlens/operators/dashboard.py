@@ -2,9 +2,8 @@
 
 Each function returns a small DataFrame; the heavy lifting (filtering and
 partial aggregation) runs on the executors and only the final rows, one per
-month, component or KPI, reach the caller. Month spines are generated from
-the aggregated first and last month, so their size is bounded by the span of
-the data in months.
+month, component or KPI, reach the caller. Empty months are filled in from the
+monthly totals, so their number is bounded by the span of the data.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,19 +126,18 @@ def repair_kpis(selected: DataFrame) -> DataFrame:
     )
 
 
-def _month_spine_fill(counts: DataFrame, value: str, zero) -> DataFrame:
-    """Expand monthly totals to every month between the first and the last.
+def _fill_months(totals: DataFrame, value: str, zero) -> DataFrame:
+    """Monthly totals (``_m``, first day) with the empty months in between as ``zero``.
 
-    ``counts`` has one row per month (``_m``, first day). The spine is made from
-    the single min/max row, so it has one row per month of the span.
+    Each month is repeated up to the next one that has a total, so the input is
+    computed once. The window sorts one row per month.
     """
-    bounds = counts.agg(F.min("_m").alias("lo"), F.max("_m").alias("hi")).where(F.col("lo").isNotNull())
-    spine = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("_m"))
-    return (
-        spine.join(counts, "_m", "left")
-        .select(F.last_day("_m").alias("month"), F.coalesce(F.col(value), zero).alias(value))
-        .orderBy("month")
-    )
+    following = F.add_months(F.lead("_m").over(Window.orderBy("_m")), -1)
+    until = totals.withColumn("_until", F.coalesce(following, F.col("_m")))
+    months = until.select("_m", value, F.explode(F.sequence("_m", "_until", F.expr("INTERVAL 1 MONTH"))).alias("_month"))
+    return months.select(
+        F.last_day("_month").alias("month"), F.when(F.col("_month") == F.col("_m"), F.col(value)).otherwise(zero).alias(value)
+    ).orderBy("month")
 
 
 def monthly_fault_trend(selected: DataFrame) -> DataFrame:
@@ -149,7 +147,7 @@ def monthly_fault_trend(selected: DataFrame) -> DataFrame:
         .groupBy(month_start("occurred_at").alias("_m"))
         .agg(F.count(F.lit(1)).alias("faults"))
     )
-    return _month_spine_fill(counts, "faults", F.lit(0).cast("bigint"))
+    return _fill_months(counts, "faults", F.lit(0).cast("bigint"))
 
 
 def faults_by_severity(selected: DataFrame) -> DataFrame:
@@ -231,7 +229,7 @@ def monthly_repair_spend(lines: DataFrame) -> DataFrame:
         .groupBy(month_start("repair_start").alias("_m"))
         .agg(F.coalesce(F.sum("total_cost"), zero).cast(T.DecimalType(22, 2)).alias("total_cost"))
     )
-    return _month_spine_fill(counts, "total_cost", zero)
+    return _fill_months(counts, "total_cost", zero)
 
 
 def parts_vs_labor(lines: DataFrame) -> DataFrame:
