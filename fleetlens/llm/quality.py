@@ -4,7 +4,9 @@ A few fixed rules reject very short and very repetitive texts. Beyond them, text
 are compared with others of the same language and source: a minimum-covariance-
 determinant (MCD) estimate finds the centre and spread of the tightest half of a
 group's statistic vectors, so that junk cannot widen the spread that judges it,
-and texts too many Mahalanobis distances away are rejected.
+and texts too many Mahalanobis distances away are rejected. Each estimate is drawn
+towards that of the language, and this one towards that of all texts, the more so
+the fewer texts it rests on.
 """
 
 from __future__ import annotations
@@ -45,6 +47,8 @@ PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
 MAX_DISTANCE2 = 25.7
 #: The covariance of the nearest half of such texts, as a share of that of all.
 HALF_COVARIANCE = 0.45
+#: The wider group's estimate counts as much as this many texts of a group's own.
+PRIOR_TEXTS = 5
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -106,16 +110,15 @@ def _features(stats: Column) -> list[Column]:
 
 
 def _precisions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn each group's moments into its centre and inverse covariance."""
+    """Turn each group's covariance into its inverse."""
     size = len(FEATURES)
     floor = np.diag(np.square(list(FEATURES.values())))
     for frame in frames:
-        mean = frame[[f"m{i}" for i in range(size)]].to_numpy()
         cov = np.zeros((len(frame), size, size))
         for i, j in PAIRS:
-            cov[:, i, j] = cov[:, j, i] = frame[f"s{i}{j}"] - mean[:, i] * mean[:, j]
+            cov[:, i, j] = cov[:, j, i] = frame[f"c{i}{j}"]
         inverse = np.linalg.inv(cov / HALF_COVARIANCE + floor) if len(frame) else cov
-        out = frame[["group"]].assign(**{f"m{i}": mean[:, i] for i in range(size)})
+        out = frame[["level", "group", *(f"m{i}" for i in range(size))]]
         yield out.assign(**{f"p{i}{j}": inverse[:, i, j] * (1 if i == j else 2) for i, j in PAIRS})
 
 
@@ -125,13 +128,39 @@ def _distance2(vector: list[Column], estimate: Callable[[str], Column] = F.col)
     return sum((estimate(f"p{i}{j}") * away[i] * away[j] for i, j in PAIRS), F.lit(0.0))
 
 
-def _estimate(vectors: DataFrame) -> DataFrame:
+def _shrunk(own: DataFrame, levels: int, prior_texts: float) -> DataFrame:
+    """Draw the values of each group towards those of the group above it.
+
+    ``own`` has a group's ``level``, its name, that of the group ``above``, the number
+    of ``texts`` and the values. Groups above are drawn first.
+    """
+    keys = ("level", "above", "group", "texts")
+    values = [c for c in own.columns if c not in keys]
+    share = F.col("texts") / (F.col("texts") + prior_texts)
+    drawn = every = own.where("level = 0").select("level", "group", *values)
+    for level in range(1, levels):
+        prior = drawn.select(F.col("group").alias("above"), F.struct(*values).alias("prior"))
+        drawn = own.where(F.col("level") == level).join(prior, "above").select(
+            "level", "group", *((share * F.col(v) + (1 - share) * F.col("prior")[v]).alias(v) for v in values)
+        )
+        every = every.unionAll(drawn)
+    return every
+
+
+def _estimate(vectors: DataFrame, levels: int, prior_texts: float) -> DataFrame:
     """One row per group with its centre and inverse covariance."""
     size = len(FEATURES)
     moments = [F.avg(f"x{i}").alias(f"m{i}") for i in range(size)]
     moments += [F.avg(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}{j}") for i, j in PAIRS]
-    schema = ", ".join(["group string", *(f"m{i} double" for i in range(size)), *(f"p{i}{j} double" for i, j in PAIRS)])
-    return stored(vectors.groupBy("group").agg(*moments).mapInPandas(_precisions, schema), "quality-estimates")
+    own = stored(
+        vectors.groupBy("level", "above", "group").agg(F.count("*").alias("texts"), *moments).select(
+            "level", "above", "group", "texts", *(f"m{i}" for i in range(size)),
+            *((F.col(f"s{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")).alias(f"c{i}{j}") for i, j in PAIRS),
+        ),
+        "quality-moments",
+    )
+    schema = ", ".join(["level int, group string", *(f"m{i} double" for i in range(size)), *(f"p{i}{j} double" for i, j in PAIRS)])
+    return stored(_shrunk(own, levels, prior_texts).mapInPandas(_precisions, schema), "quality-estimates")
 
 
 def judge(
@@ -141,7 +170,7 @@ def judge(
     kind: tuple[str, ...] = ("lang", "source"),
     output: str = "verdict",
     steps: int = 4,
-    min_group: int = 200,
+    prior_texts: float = PRIOR_TEXTS,
     max_distance2: float = MAX_DISTANCE2,
 ) -> DataFrame:
     """Add a struct column with the verdict on each text, given its ``statistics``.
@@ -152,39 +181,44 @@ def judge(
     The estimate starts from the half of each group nearest to its medians and then
     repeats ``steps`` times: estimate centre and covariance from the nearest half,
     and measure all distances anew. Texts that fail a rule have no part in it.
-    Kinds of fewer than ``min_group`` texts share one group; null languages and
-    sources are kinds like others. Where no text at all passes the fixed rules,
-    there is nothing to compare with and ``distance2`` is null.
+    Every kind has an estimate of its own, whatever its size. It is averaged with
+    that of the texts sharing all but the last column of ``kind``, which counts as
+    ``prior_texts`` texts, and so on up to all texts. Null languages and sources are
+    kinds like others. Where no text of a kind passes the fixed rules, there is
+    nothing to compare with and ``distance2`` is null.
     """
-    size = len(FEATURES)
-    label = F.to_json(F.struct(*(F.col(k).cast("string").alias(str(i)) for i, k in enumerate(kind))))
+    size, levels = len(FEATURES), len(kind) + 1
+    values = [F.col(k).cast("string").alias(str(i)) for i, k in enumerate(kind)]
+    groups = [F.lit(""), *(F.to_json(F.struct(*values[:n]), {"ignoreNullFields": "false"}) for n in range(1, levels))]
     vectors = stored(
         measured.where(~fails_rules(stats)).select(
-            label.alias("kind"), *(x.alias(f"x{i}") for i, x in enumerate(_features(F.col(stats))))
+            F.array(*groups).alias("groups"), *(x.alias(f"x{i}") for i, x in enumerate(_features(F.col(stats))))
         ),
         "quality-vectors",
     )
-    kinds = stored(
-        vectors.groupBy("kind").agg(F.count("*").alias("texts")).select(
-            "kind", F.when(F.col("texts") >= min_group, F.col("kind")).otherwise("").alias("group")
+    vectors = vectors.select("*", F.posexplode("groups").alias("level", "group")).withColumn(
+        "above", F.get("groups", F.col("level") - 1)
+    ).drop("groups")
+    medians = stored(
+        vectors.groupBy("level", "above", "group").agg(
+            F.count("*").alias("texts"), *(F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(size))
         ),
-        "quality-kinds",
+        "quality-medians",
     )
-    vectors = vectors.join(kinds, "kind")
     floors = list(FEATURES.values())
     estimate = stored(
-        vectors.groupBy("group")
-        .agg(*(F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(size)))
-        .select("*", *(F.lit(floors[i] ** -2 if i == j else 0.0).alias(f"p{i}{j}") for i, j in PAIRS)),
+        _shrunk(medians, levels, prior_texts).select(
+            "*", *(F.lit(floors[i] ** -2 if i == j else 0.0).alias(f"p{i}{j}") for i, j in PAIRS)
+        ),
         "quality-estimates",
     )
     for _ in range(steps):
-        away = vectors.join(estimate, "group").withColumn("distance2", _distance2([F.col(f"x{i}") for i in range(size)]))
+        away = vectors.join(estimate.drop("level"), "group").withColumn("distance2", _distance2([F.col(f"x{i}") for i in range(size)]))
         half = stored(away.groupBy("group").agg(F.percentile_approx("distance2", 0.5).alias("half")), "quality-halves")
-        estimate = _estimate(away.join(half, "group").where("distance2 <= half"))
+        estimate = _estimate(away.join(half, "group").where("distance2 <= half").select(vectors.columns), levels, prior_texts)
     # stored, so that its real size decides whether the texts must be shuffled to join it
     known = stored(
-        kinds.join(estimate, "group").select(F.col("kind").alias("_kind"), F.struct(*estimate.columns[1:]).alias("_estimate")),
+        estimate.where(F.col("level") == len(kind)).select(F.col("group").alias("_kind"), F.struct(*estimate.columns[2:]).alias("_estimate")),
         "quality-kind-estimates",
     )
     distance2 = _distance2(_features(F.col(stats)), F.col("_estimate").getField)
@@ -194,4 +228,4 @@ def judge(
         distance2.alias("distance2"),
         (~failed & (F.coalesce(distance2, F.lit(0.0)) <= max_distance2)).alias("kept"),
     )
-    return measured.join(known, label == F.col("_kind"), "left").withColumn(output, verdict).drop("_kind", "_estimate")
+    return measured.join(known, groups[-1] == F.col("_kind"), "left").withColumn(output, verdict).drop("_kind", "_estimate")
