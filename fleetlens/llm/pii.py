@@ -66,6 +66,42 @@ def _is_address(found: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found.split("."))
 
 
+#: Characters of an IBAN in the countries that have settled its form.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+_IBAN_HEAD = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+_IBAN_REST = re.compile(r"(?: ?[A-Z0-9]){11,30}")
+_WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
+
+
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Valid IBANs, which end where their country's do, whatever word follows.
+
+    Those of other countries end at the last blank that leaves valid check digits.
+    """
+    done = 0
+    for head in _IBAN_HEAD.finditer(text):
+        start = head.start()
+        rest = _IBAN_REST.match(text, head.end()) if start >= done else None
+        if not rest:
+            continue
+        length = IBAN_LENGTHS.get(head[0][:2])
+        for end in range(rest.end(), head.end() + 10, -1):
+            account = text[start:end].replace(" ", "")
+            if _WORD_END.match(text, end) and len(account) >= 15 and length in (None, len(account)) and mod97(account):
+                done = end
+                yield start, end
+                break
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data: how to propose, confirm and score it."""
@@ -84,7 +120,7 @@ KINDS = (
     Kind("ip", _matches(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"), _is_address, 0.7, r"\bip\b|address|host|server", "version|release"),
     Kind("card", _matches(r"[0-9](?:[ -]?[0-9])++"), lambda found: 12 <= len(d := _digits(found)) <= 19 and luhn(d), 0.7, "card|visa|credit|debit|pay", "isbn|order|serial"),
     Kind("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), lambda found: 9 <= len(_digits(found)) <= 15, 0.7, "phone|call|tel|mobile|fax"),
-    Kind("iban", _matches(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])"), lambda found: mod97(found.replace(" ", "")), 0.8, "iban|account|bank"),
+    Kind("iban", _ibans, lambda found: True, 0.8, "iban|account|bank"),
     Kind("ssn", _matches(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"), lambda found: True, 0.3, r"\bssn\b|social security"),
     Kind("secret", _matches(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{20,200}(?![A-Za-z0-9+/_-])"), lambda found: True, 0.2, "token|secret|passw|api.?key|credential"),
 )
