@@ -114,6 +114,9 @@ class Kind:
     against: str = r"(?!)"
 
 
+#: A JSON web token with all its parts (they start as base64 of ``{"`` does), or any long run.
+_SECRET = r"(?<![A-Za-z0-9+/_-])(?:eyJ[A-Za-z0-9_-]++(?:\.\.?[A-Za-z0-9_-]++){2,3}+|[A-Za-z0-9+/_-]{20,}+)(?![A-Za-z0-9+/_-])"
+
 #: In the order in which spans with one start are listed.
 KINDS = (
     Kind("email", _emails, lambda found: True, 0.9, "mail|contact|write to"),
@@ -122,7 +125,7 @@ KINDS = (
     Kind("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), lambda found: 9 <= len(_digits(found)) <= 15, 0.7, "phone|call|tel|mobile|fax"),
     Kind("iban", _ibans, lambda found: True, 0.8, "iban|account|bank"),
     Kind("ssn", _matches(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"), lambda found: True, 0.3, r"\bssn\b|social security"),
-    Kind("secret", _matches(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{20,200}(?![A-Za-z0-9+/_-])"), lambda found: True, 0.2, "token|secret|passw|api.?key|credential"),
+    Kind("secret", _matches(_SECRET), lambda found: re.search("[0-9]", found) is not None, 0.2, "token|secret|passw|api.?key|credential"),
 )
 
 
