@@ -32,14 +32,17 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates, that with the smallest id.
 
-    Of rows that repeat an id, one stays. Documents without an id all stay.
+    Rows are told apart by a key of their own, so ids may be missing or repeated:
+    different texts under one id all stay, and copies without an id are dropped.
     """
-    groups = simhash.near_duplicates(docs)
-    chosen = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "chosen-documents")
-    kept = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionAll(docs.where("doc_id is null"))
+    # stored, since the keys would change if the rows were read anew
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(order.alias("doc_id"), "text"))
+    chosen = stored(groups.where("doc_id = component_id").select("doc_id._row"), "chosen-documents")
+    return rows.join(chosen, "_row", "left_semi").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
