@@ -1,4 +1,4 @@
-"""Long passages that several documents share, found with a sparse suffix array.
+"""Long passages that several documents share, found from sampled word positions.
 
 Of all word positions, only minimisers are kept: positions whose next ``SEED``
 words hash lower than those of their neighbours. Which ones they are depends on
