@@ -12,22 +12,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, decontaminate, licenses, pii, quality, repeats, simhash, toxicity, warc
+from fleetlens.llm import alignment, bpe, decontaminate, licenses, pii, quality, repeats, simhash, toxicity, warc, windows
 from fleetlens.llm.stored import stored
 from fleetlens.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
+#: A byte-level vocabulary and a SentencePiece model, to be held against each other.
+ALIGNED = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 #: Kinds of personal data that are found by their form alone.
 PLAIN_KINDS = ("email", "ip", "card", "phone")
 TOXIC_SCORE = 0.3
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _digest(text: Column) -> Column:
+def _digest(text: str | Column) -> Column:
     return F.sha2(text, 256)
 
 
@@ -136,3 +138,30 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("verdict")["failed"].alias("base_failed"),
         F.col("verdict")["kept"].alias("kept"),
     )
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual the links between their tokens are."""
+    docs, files = read_table(spark, tables_dir, "documents"), [vocabulary_path(name=name) for name in ALIGNED]
+    groups = F.when(F.col("found")["n_a"] > 0, _digest(F.col("found")["groups"])).otherwise("")
+    found = docs.select(F.col("doc_id").cast("bigint"), alignment.align(spark, "text", *files).alias("found"))
+    aligned = stored(found.select("doc_id", "found.n_a", "found.n_b", "found.links", groups.alias("groups_sha256")), "aligned-tokens")
+    strength = alignment.link_strength("links", alignment.link_counts(aligned), *files)
+    size = F.size("links").cast("bigint")
+    return aligned.withColumn("strength", strength).select(
+        "doc_id",
+        F.col("n_a").cast("bigint").alias("n_a"),
+        F.col("n_b").cast("bigint").alias("n_b"),
+        size.alias("n_groups"),
+        size.alias("n_links"),
+        "strength.n_best",
+        "strength.count_sum",
+        "groups_sha256",
+    )
+
+
+def remove_repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what stays."""
+    cut = windows.remove_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select("doc_id", F.col("n_words").cast("bigint").alias("n_words"), removed.alias("n_removed"), _digest("text").alias("kept_sha256"))
