@@ -7,6 +7,7 @@ lost executor costs one stage's work at most. Run it with ``run``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +32,26 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return judged.where("_verdict.kept").select(docs.columns)
 
 
+def _with_places(docs: DataFrame) -> DataFrame:
+    """Each document as ``doc``, and the file and row that it stands in as ``place``."""
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.select(F.struct(*docs.columns).alias("doc"), F.struct(place["file_path"], place["row_index"]).alias("place"))
+    except AnalysisException:  # a table that isn't read from files has no places
+        return _with_places(stored(docs, "documents"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, that with the smallest id.
 
-    Rows are told apart by a key of their own, so ids may be missing or repeated:
+    Rows are told apart by their places in the table, so ids may be missing or repeated:
     different texts under one id all stay, and copies without an id are dropped.
     """
-    # stored, since the keys would change if the rows were read anew
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = simhash.near_duplicates(rows.select(order.alias("doc_id"), "text"))
-    chosen = stored(groups.where("doc_id = component_id").select("doc_id._row"), "chosen-documents")
-    return rows.join(chosen, "_row", "left_semi").select(docs.columns)
+    rows = _with_places(docs)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "place")
+    groups = simhash.near_duplicates(rows.select(order.alias("doc_id"), "doc.text"))
+    chosen = stored(groups.where("doc_id = component_id").select("doc_id.place"), "chosen-documents")
+    return rows.join(chosen.hint("merge"), "place", "left_semi").select("doc.*")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
