@@ -1,7 +1,7 @@
 """Removing passages that texts repeat word for word.
 
 A window is a run of ``WINDOW_WORDS`` words. Each window has a Rabin-Karp hash, taken
-from running sums over the text's word hashes. Windows are counted over all texts,
+from running sums over the text's bytes. Windows are counted over all texts,
 and those whose words also start earlier are removed; what overlaps becomes one span.
 
 Nearly all windows of a corpus are unique, and moving their hashes would cost more
@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.ordering import with_running_total
@@ -27,82 +27,90 @@ from fleetlens.llm.text import per_text
 
 WINDOW_WORDS = 20
 RUN_WORDS = 10
-REMEMBERED = 1_000_000
 BASE = 0x9E3779B97F4A7C15
 
 
 class _Hasher:
-    """Rolling hashes of word runs, modulo 2**64."""
+    """Rolling hashes of the spelling of word runs, modulo 2**64."""
 
     def __init__(self):
-        self.words: dict[bytes, int] = {}
-        self._reach(1024)
+        #: A number for each byte; small ones would make the hashes' low bits alike.
+        self.numbers = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
+        self._reach(1 << 16)
 
     def _reach(self, size: int) -> None:
-        """Powers of the base and of its inverse, for texts of up to ``size`` words."""
+        """Powers of the base and of its inverse, for texts of up to ``size`` bytes."""
         bases = np.array([BASE, pow(BASE, -1, 1 << 64)], np.uint64)
         factors = np.repeat(bases[:, None], size, axis=1)
         factors[:, 0] = 1
         self.up, self.down = np.cumprod(factors, axis=1, dtype=np.uint64)
 
-    def _word(self, word: bytes) -> int:
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
-        self.words[word] = found = xxhash.xxh64_intdigest(word)
-        return found
+    def of(self, words: list[bytes]) -> Callable[[int], np.ndarray]:
+        """A function from a number of words to the hash of each run of so many words.
 
-    def running_sums(self, words: list[bytes]) -> np.ndarray:
-        """Sums over the first 0, 1, 2, ... words, from which ``runs`` takes hashes."""
-        if len(words) >= len(self.up):
-            self._reach(2 * len(words))
-        known = self.words
-        hashes = np.fromiter((known.get(w) or self._word(w) for w in words), np.uint64, len(words))
-        return np.r_[np.uint64(0), np.cumsum(hashes * self.down[: len(words)], dtype=np.uint64)]
+        The sums over two ends of a run differ by its bytes times powers that depend on
+        where it starts; a factor for the start takes them away.
+        """
+        spelled = np.frombuffer(b" ".join(words), np.uint8)
+        if len(spelled) >= len(self.up):
+            self._reach(2 * len(spelled))
+        sums = np.r_[np.uint64(0), np.cumsum(self.numbers[spelled] * self.down[: len(spelled)], dtype=np.uint64)]
+        blanks = np.flatnonzero(spelled == 32)
+        starts, ends = np.r_[0, blanks + 1], np.r_[blanks, len(spelled)]
 
-    def runs(self, sums: np.ndarray, size: int) -> np.ndarray:
-        """The hash of each run of ``size`` words."""
-        count = max(0, len(sums) - size)
-        return (sums[size:] - sums[:count]) * self.up[size - 1 : size - 1 + count]
+        def runs(size: int) -> np.ndarray:
+            first = starts[: max(0, len(words) - size + 1)]
+            return (sums[ends[size - 1 :]] - sums[first]) * self.up[first]
 
+        return runs
 
-def _selected(runs: np.ndarray, window: int, run: int) -> np.ndarray:
-    """For each window, the place of the run in it that hashes lowest."""
-    width = window - run + 1
-    if len(runs) < width:
-        return np.zeros(0, np.int64)
-    inside = np.lib.stride_tricks.sliding_window_view(runs, width)
-    return inside.argmin(1) + np.arange(len(inside))
+
+def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``best`` of each ``width`` neighbours, from those of 1, 2, 4, ... neighbours."""
+    have = 1
+    while have < width and len(values):
+        step = min(have, width - have)
+        values = best(values[:-step], values[step:])
+        have += step
+    return values
 
 
 def _select_runs(window: int, run: int) -> Callable:
+    """The number of words, and the runs that hash lowest in some window."""
+    width = window - run + 1
+
     def start():
         hasher = _Hasher()
 
         def select(text: bytes):
             words = text.split()
-            hashes = hasher.runs(hasher.running_sums(words), run)
-            at = np.unique(_selected(hashes, window, run))
-            return len(words), list(zip(hashes[at].view(np.int64).tolist(), at.tolist()))
+            if len(words) < window:
+                return len(words), [], []
+            hashes = hasher.of(words)(run)
+            lowest = np.pad(_sliding(np.minimum, hashes, width), width - 1)
+            at = np.flatnonzero(_sliding(np.maximum, lowest, width) == hashes)
+            return len(words), hashes[at].view(np.int64), at.astype(np.int32)
 
         return select
 
-    return per_text(start, "struct<n_words:int,runs:array<struct<run:bigint,at:int>>>")
+    return per_text(start, "struct<n_words:int,runs:array<bigint>,places:array<int>>")
 
 
 def _hash_windows(window: int, run: int) -> Callable:
-    """Hashes of the windows that selected one of the given runs."""
+    """Hashes of the windows in which one of the given runs hashes lowest."""
 
     def start():
         hasher = _Hasher()
 
         def near(text: bytes, repeated: list[int]):
-            sums = hasher.running_sums(text.split())
-            at = np.flatnonzero(np.isin(_selected(hasher.runs(sums, run), window, run), repeated))
-            return list(zip(hasher.runs(sums, window)[at].view(np.int64).tolist(), at.tolist()))
+            runs = hasher.of(text.split())
+            hashes = runs(run)
+            at = np.flatnonzero(np.isin(_sliding(np.minimum, hashes, window - run + 1), hashes[repeated]))
+            return runs(window)[at].view(np.int64), at.astype(np.int32)
 
         return near
 
-    return per_text(start, "array<struct<window:bigint,at:int>>")
+    return per_text(start, "struct<windows:array<bigint>,places:array<int>>")
 
 
 def _cut(window: int) -> Callable:
@@ -155,16 +163,19 @@ def remove_repeats(
     # a word's place in the corpus: words of earlier texts, and those before it in its own
     texts = stored(texts.select("key", "first", F.col("before").alias("begin")), "texts")
 
-    found = measured.join(texts, "key").where("doc_id <=> first").select("key", F.inline("runs"))
-    repeated = stored(found.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
-    places = found.join(repeated, "run", "left_semi").groupBy("key").agg(F.collect_set("at").alias("repeated"))
+    def listed(hashes: str, places: str) -> Column:
+        return F.inline(F.arrays_zip(F.col(hashes).alias("hash"), F.col(places).alias("at")))
+
+    found = measured.join(texts, "key").where("doc_id <=> first").select("key", listed("runs", "places"))
+    repeated = stored(found.groupBy("hash").count().where("count > 1").select("hash"), "repeated-runs")
+    places = found.join(repeated, "hash", "left_semi").groupBy("key").agg(F.collect_set("at").alias("repeated"))
     places = stored(places.join(texts, "key"), "repeated-run-places")
 
     windows = rows.join(places, "key").where("doc_id <=> first").select("key", "begin", _hash_windows(window, run)("text", "repeated").alias("near"))
-    windows = stored(windows.select("key", "begin", F.inline("near")), "windows")
+    windows = stored(windows.select("key", "begin", listed("near.windows", "near.places")), "windows")
     place = F.col("begin") + F.col("at")
-    earliest = stored(windows.groupBy("window").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest < latest"), "repeated-windows")
-    later = windows.join(earliest, "window").where(place > F.col("earliest"))
+    earliest = stored(windows.groupBy("hash").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest < latest"), "repeated-windows")
+    later = windows.join(earliest, "hash").where(place > F.col("earliest"))
     starts = later.groupBy("key").agg(F.collect_list("at").alias("starts"))
     starts = stored(texts.join(starts, "key", "left").select("key", "first", "starts"), "removed-windows")
 
