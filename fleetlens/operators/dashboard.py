@@ -258,6 +258,28 @@ def cost_by_service_center(lines: DataFrame) -> DataFrame:
     )
 
 
+def repair_cost_cube(lines: DataFrame) -> DataFrame:
+    """Repair costs for every combination of component, root cause and service center.
+
+    Each of the eight subsets of the three columns has its subtotals; the ``by_``
+    columns tell which columns a row is broken down by, and so a NULL value from a
+    subtotal. Lines are summed per combination first, so that only those few sums are
+    copied once per subset.
+    """
+    keys, money = ["component", "root_cause", "service_center"], T.DecimalType(22, 2)
+    sums = lines.groupBy(*keys).agg(
+        F.count("total_cost").alias("_repairs"), F.sum("total_cost").alias("_cost"), F.count_if("is_warranty_claim").alias("_claims")
+    )
+    total = F.coalesce(F.sum("_cost"), F.lit(0)).cast(money)
+    return sums.cube(*keys).agg(
+        *((F.grouping(key) == 0).alias(f"by_{key}") for key in keys),
+        F.sum("_repairs").alias("total_repairs"),
+        total.alias("total_cost"),
+        F.try_divide(total.cast("double"), F.sum("_repairs")).alias("avg_cost"),
+        F.sum("_claims").alias("warranty_claims"),
+    ).select(*(f"by_{key}" for key in keys), *keys, "total_repairs", "total_cost", "avg_cost", "warranty_claims")
+
+
 def top_vehicles_by_faults(selected: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` vehicles with most selected faults; ties go to the lower id."""
     return (

@@ -300,6 +300,11 @@ def cost_by_service_center(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.cost_by_service_center(_cost_lines(_tables(spark, tables_dir)))
 
 
+def repair_cost_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair costs by every combination of component, root cause and service center."""
+    return dashboard.repair_cost_cube(repair_cost_lines(spark, tables_dir))
+
+
 def top_vehicles_by_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten vehicles with the most selected faults."""
     return dashboard.top_vehicles_by_faults(_selected_faults(_tables(spark, tables_dir)))

@@ -4,7 +4,7 @@ repeated rows and repeated keys."""
 
 import pytest
 
-from fleetlens.plans import jobs, reliability_jobs
+from fleetlens.plans import incident_jobs, jobs, reliability_jobs
 from compare import assert_same_rows, check_sql, duck, duck_rows, spark_rows
 
 OPERATOR_QUERIES = [
@@ -18,7 +18,7 @@ OPERATOR_QUERIES = [
     "cost_kpis", "cost_by_component", "cost_by_root_cause", "monthly_repair_spend", "parts_vs_labor",
     "cost_by_service_center", "top_vehicles_by_faults", "recent_severe_faults", "ordered_mart_read",
     "repair_backlog", "technician_workload", "battery_degradation", "service_center_turnaround",
-    "ota_version_fault_rates",
+    "ota_version_fault_rates", "repair_cost_cube",
 ]
 
 ORDERED = {"top_anomalies", "top_vehicles_by_faults", "recent_severe_faults", "faults_by_severity",
@@ -50,6 +50,15 @@ def test_reliability_query_matches_sql(spark, folder, name):
     assert_same_rows(got, duck_rows(duck(folder), check_sql("fleetlens.operators", name)))
 
 
+INCIDENT_QUERIES = ["faults_during_repair", "fault_episodes"]
+
+
+@pytest.mark.parametrize("name", INCIDENT_QUERIES)
+def test_incident_query_matches_sql(spark, folder, name):
+    got = spark_rows(getattr(incident_jobs, name)(spark, folder))
+    assert_same_rows(got, duck_rows(duck(folder), check_sql("fleetlens.operators", name)))
+
+
 PLAN_QUERIES = {
     "quality_jobs": [
         "check_not_null", "raw_checks_suite", "contract_suites", "quality_gate", "check_accepted_values",
@@ -65,6 +74,7 @@ PLAN_QUERIES = {
     "forecast_jobs": ["fault_series", "forecast_linear", "risk_tier", "mart_failure_forecast", "risk_summary"],
     "pipelines": ["model_build_marts", "daily_refresh", "publish_tables", "dashboard_refresh"],
     "jobs": ["materialize_mart"],
+    "incident_jobs": ["refresh_changed_months"],
 }
 PLAN_CASES = [(module, name) for module, names in PLAN_QUERIES.items() for name in names]
 
