@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 import os
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +95,7 @@ class TokenPair:
         self.spelled_b = [self._piece(i) for i in range(n_b)]
         self.length_a, self.length_b = (np.array([len(s) for s in x]) for x in (self.spelled_a, self.spelled_b))
         #: Each possible link as one number, in order; a link is its place here.
-        self.links = np.array(sorted(self._possible_links()), np.int64)
+        self.links = np.array(sorted(self._possible_links()), np.min_scalar_type(-n_a * n_b))
 
     def _piece(self, i: int) -> bytes:
         piece = self.pieces.id_to_piece(i)
@@ -111,7 +112,7 @@ class TokenPair:
 
     def b_tokens(self) -> np.ndarray:
         """The B token of each possible link."""
-        return self.links % len(self.spelled_b)
+        return self.links.astype(np.int64) % len(self.spelled_b)
 
 
 class _Aligner(TokenPair):
@@ -153,15 +154,21 @@ class _Aligner(TokenPair):
             return nothing
         text = raw.decode()
         a, b = self._encode_bytes(" " + text), self.pieces.encode(text)
-        for ids, spelled in ((a, self.spelled_a), (b, self.spelled_b)):
-            if b"".join(map(spelled.__getitem__, ids)) != b" " + raw:
-                return nothing
-        a, b = np.array(a), np.array(b)
+        # A spells any text byte by byte; B may change characters first
+        if b"".join(map(self.spelled_b.__getitem__, b)) != b" " + raw:
+            return nothing
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
         last_a, last_b = common_ends(self.length_a[a].cumsum(), self.length_b[b].cumsum())
-        links = np.searchsorted(self.links, a[last_a] * len(self.spelled_b) + b[last_b])
+        links = np.searchsorted(self.links, (a[last_a] * len(self.spelled_b) + b[last_b]).astype(self.links.dtype))
         return len(a), len(b), self._written(a, b, last_a, last_b), links.astype(np.int32)
 
 
+@lru_cache(maxsize=1)
+def _aligner(byte_vocabulary: str, piece_model: str) -> _Aligner:
+    """The last one built: a worker process serves many tasks."""
+    return _Aligner(byte_vocabulary, piece_model)
+
+
 def align(spark: SparkSession, text: str | Column, byte_vocabulary: str, piece_model: str) -> Column:
     """The alignment of each text: ``n_a``, ``n_b``, ``groups`` and ``links``.
 
@@ -176,7 +183,7 @@ def align(spark: SparkSession, text: str | Column, byte_vocabulary: str, piece_m
     names = [os.path.basename(path) for path in (byte_vocabulary, piece_model)]
 
     def start():
-        return _Aligner(*map(SparkFiles.get, names)).align
+        return _aligner(*map(SparkFiles.get, names)).align
 
     return per_text(start, ALIGNMENT)(F.col(text) if isinstance(text, str) else text)
 
