@@ -29,17 +29,25 @@ Months = Collection[dt.date | None]
 class MonthlyTable:
     """A table in a store, by month; rows without a time form a month of their own, None.
 
-    ``schema`` may be left out to read a table that has rows.
+    ``schema`` may be left out to read a table that has rows. The log is read once: an
+    instance sees its own later writes, but not those of others.
     """
 
     def __init__(self, store: TableStore, name: str, schema: T.StructType | None = None):
         self.store, self.name, self.schema = store, name, schema
         self.root = f"{store.root}/{name}"
+        self._logged: dict[dt.date | None, str | None] | None = None
 
     def _folders(self) -> dict[dt.date | None, str]:
         """The folder of each month that has rows."""
-        log = latest_per_key(self.store.read(f"{self.name}_months", LOG), MONTH, "seq")
-        return {row[MONTH]: row["folder"] for row in log.collect() if row["folder"]}
+        if self._logged is None:
+            log = latest_per_key(self.store.read(f"{self.name}_months", LOG), MONTH, "seq")
+            self._logged = {row[MONTH]: row["folder"] for row in log.collect()}
+        return {month: folder for month, folder in self._logged.items() if folder}
+
+    def months(self) -> set[dt.date | None]:
+        """The months that have rows."""
+        return set(self._folders())
 
     def read(self, months: Months | None = None) -> DataFrame:
         """The rows of some months, or of all; other months' files are not opened."""
@@ -59,6 +67,7 @@ class MonthlyTable:
         """
         if not months:
             return
+        self._folders()
         seq = time.time_ns()
         written = f"{self.root}/write={seq}"
         rows = rows.select(*self.schema.names, F.col(month).alias(MONTH)).hint("rebalance", MONTH)
@@ -70,3 +79,4 @@ class MonthlyTable:
             folder = f"{MONTH}={NO_MONTH if value is None else value.isoformat()}"
             entries.append((value, f"{written}/{folder}" if folder in made else None, seq))
         self.store.append(f"{self.name}_months", self.store.spark.createDataFrame(entries, LOG))
+        self._logged |= {value: folder for value, folder, _ in entries}

@@ -50,7 +50,7 @@ def test_reliability_query_matches_sql(spark, folder, name):
     assert_same_rows(got, duck_rows(duck(folder), check_sql("fleetlens.operators", name)))
 
 
-INCIDENT_QUERIES = ["faults_during_repair", "fault_episodes"]
+INCIDENT_QUERIES = ["faults_during_repair", "fault_episodes", "battery_health_breaks"]
 
 
 @pytest.mark.parametrize("name", INCIDENT_QUERIES)
@@ -74,7 +74,7 @@ PLAN_QUERIES = {
     "forecast_jobs": ["fault_series", "forecast_linear", "risk_tier", "mart_failure_forecast", "risk_summary"],
     "pipelines": ["model_build_marts", "daily_refresh", "publish_tables", "dashboard_refresh"],
     "jobs": ["materialize_mart"],
-    "incident_jobs": ["refresh_changed_months"],
+    "incident_jobs": ["refresh_changed_months", "replay_dead_letters"],
 }
 PLAN_CASES = [(module, name) for module, names in PLAN_QUERIES.items() for name in names]
 

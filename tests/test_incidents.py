@@ -1,11 +1,12 @@
-"""Limits of repairs and episodes, on hand-made rows."""
+"""Repairs, episodes, battery breaks and replayed dead letters, on hand-made rows."""
 
 import datetime as dt
 
 import pytest
 
-from fleetlens.operators import incidents, staging
+from fleetlens.operators import battery, incidents, loads, replay, staging
 from fleetlens.session import prepare_session
+from fleetlens.sources.store import TableStore
 from rows import fault, repair, table, ts
 
 
@@ -37,3 +38,34 @@ def test_an_episode_ends_after_more_than_seven_days(spark):
               for i, (at, c, s, r) in enumerate(zip(times, ["hvac", None, "hvac", None], ["low", "high", "medium", "low"], [False, None, True, False]))]
     found = incidents.fault_episodes(staging.stg_fault_codes(table(spark, "fault_codes", faults))).orderBy("started_at").collect()
     assert [(r.faults, r.components, r.worst_severity, r.unresolved_faults) for r in found] == [(3, 1, "high", 1), (1, 0, "low", 1)]
+
+
+def test_battery_breaks_are_found_and_straight_lines_have_none(spark):
+    months = [dt.datetime(2022 + i // 12, i % 12 + 1, 5) for i in range(24)]
+    health = {"bent": [98 - 0.1 * i - max(0, i - 14) for i in range(24)], "straight": [98 - 0.5 * i for i in range(24)],
+              "short": [98 - max(0, i - 5) for i in range(11)], "late": [98 - max(0, i - 20) for i in range(24)]}
+    readings = [dict(telemetry_id=f"{v}{i}", vehicle_id=v, recorded_at=months[i], battery_soh_pct=round(soh, 2))
+                for v, series in health.items() for i, soh in enumerate(series)]
+    found = battery.battery_health_breaks(staging.stg_telemetry(table(spark, "telemetry", readings)))
+    rows = {r.vehicle_id: r for r in found.collect()}
+    assert "straight" not in rows and "short" not in rows
+    # the slope changes after the fifteenth month, which lies on both lines
+    assert rows["bent"].break_month in (dt.date(2023, 3, 1), dt.date(2023, 4, 1))
+    assert (rows["bent"].slope_before, rows["bent"].slope_after) == (pytest.approx(-0.1), pytest.approx(-1.1))
+
+
+def test_dead_letters_are_loaded_once(spark, tmp_path):
+    store, spec, now = TableStore(spark, str(tmp_path)), loads.LOAD_SPECS["fault_codes"], ts("2024-07-01 00:00:00")
+    severities = {"F1": [" HIGH\t"], "F2": ["Low", "critical "], "F3": ["urgent", None], "F4": ["MEDIUM"]}
+    rejected = [fault(i, severity=s, landed_at=ts(f"2024-06-0{n + 1} 06:00:00"), description='say "ü"\n') for i, all_ in severities.items() for n, s in enumerate(all_)]
+    loads.append_new_rows(store, spec, table(spark, "fault_codes", [fault("F4")]), now)
+    loads.append_dead_letters(store, loads.dead_letter_records(table(spark, "fault_codes", rejected), spec.raw, spec.key, loads.INVALID_SEVERITY, now))
+    first = {(r.fault_id, r.severity): r for r in replay.replay_dead_letters(store, now).collect()}
+    assert {k: r.outcome for k, r in first.items()} == {
+        ("F1", "high"): "loaded", ("F2", "low"): "loaded", ("F2", "critical"): "repeated", ("F3", "urgent"): "rejected", ("F3", None): "rejected",
+        ("F4", "medium"): "repeated",
+    }
+    assert first["F1", "high"].description == 'say "ü"\n' and first["F1", "high"].reason is None
+    again = replay.replay_dead_letters(store, now).collect()
+    assert len(again) == 4 and "loaded" not in {r.outcome for r in again}
+    assert sorted(r.fault_id for r in loads.read_raw(store, spec).collect()) == ["F1", "F2", "F4"]
