@@ -61,6 +61,11 @@ def typed_schema(source: str) -> T.StructType:
     return T.StructType(fields)
 
 
+def _without_stored_files(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Lines of files of which the table has none: it takes a file whole or not at all."""
+    return lines.join(stored.select("file_name").distinct(), "file_name", "left_anti").select(*lines.columns)
+
+
 def load_landing_files(store: TableStore, records: DataFrame, run_ts: dt.datetime) -> int:
     """Load the unread files among ``records``; returns the number of files read."""
     read_before = store.read("files_read", FILES_READ).select("file_name")
@@ -80,11 +85,11 @@ def load_landing_files(store: TableStore, records: DataFrame, run_ts: dt.datetim
         quarantined = landing.corrupt_lines(lines, source)
         corrupt = quarantined if corrupt is None else corrupt.unionByName(quarantined)
         unparseable = letters if unparseable is None else unparseable.unionByName(letters)
-    store.append("quarantine", loads.unseen(corrupt, store.read("quarantine", QUARANTINE), "file_name"))
+    store.append("quarantine", _without_stored_files(corrupt, store.read("quarantine", QUARANTINE)))
     loads.append_dead_letters(store, unparseable)
     for source, lines in parsed.items():
         stored = store.read(f"landed_{source}", typed_schema(source))
-        store.append(f"landed_{source}", loads.unseen(landing.typed_rows(lines, source), stored, "file_name"))
+        store.append(f"landed_{source}", _without_stored_files(landing.typed_rows(lines, source), stored))
         lines.unpersist()
     return store.append(
         "files_read",

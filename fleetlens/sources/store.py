@@ -115,7 +115,8 @@ class TableStore:
 
     def _read(self, name: str, folders: list[str], schema: T.StructType | None) -> DataFrame | None:
         if not folders:
-            return None if schema is None else self.spark.createDataFrame([], schema)
+            # the limit tells the optimizer that there is nothing to join with
+            return None if schema is None else self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.option("basePath", f"{self.root}/{name}")
         if schema is None:
             return reader.parquet(*folders).drop("batch")
