@@ -35,8 +35,10 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def _with_places(docs: DataFrame) -> DataFrame:
     """Each document as ``doc``, and the file and row that it stands in as ``place``."""
     try:
-        place = docs.metadataColumn("_metadata")
-        return docs.select(F.struct(*docs.columns).alias("doc"), F.struct(place["file_path"], place["row_index"]).alias("place"))
+        found = docs.metadataColumn("_metadata")
+        # long paths would compress so well that large tables looked small enough to broadcast
+        place = F.struct(F.xxhash64(found["file_path"]).alias("file"), found["row_index"].alias("row"))
+        return docs.select(F.struct(*docs.columns).alias("doc"), place.alias("place"))
     except AnalysisException:  # a table that isn't read from files has no places
         return _with_places(stored(docs, "documents"))
 
