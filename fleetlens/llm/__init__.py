@@ -2,7 +2,8 @@
 
 Each module holds one operator on DataFrames of texts: ``toxicity``, ``pii``,
 ``warc``, ``licenses``, ``bpe``, ``decontaminate``, ``simhash``, ``repeats``,
-``quality`` and ``chat``. ``queries`` applies them to a folder of tables.
+``quality``, ``chat``, ``alignment``, ``merkle`` and ``windows``. ``queries`` applies
+them to a folder of tables.
 
 Shared conventions: an operator reads only the columns it is told to, so other
 columns pass through untouched; a null text counts as an empty one; an empty
