@@ -50,7 +50,7 @@ def test_reliability_query_matches_sql(spark, folder, name):
     assert_same_rows(got, duck_rows(duck(folder), check_sql("fleetlens.operators", name)))
 
 
-INCIDENT_QUERIES = ["faults_during_repair", "fault_episodes", "battery_health_breaks"]
+INCIDENT_QUERIES = ["faults_during_repair", "fault_episodes", "battery_health_breaks", "sequences_before_critical"]
 
 
 @pytest.mark.parametrize("name", INCIDENT_QUERIES)

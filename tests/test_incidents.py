@@ -1,10 +1,13 @@
 """Repairs, episodes, battery breaks and replayed dead letters, on hand-made rows."""
 
 import datetime as dt
+import random
+from collections import Counter
+from itertools import product
 
 import pytest
 
-from fleetlens.operators import battery, incidents, loads, replay, staging
+from fleetlens.operators import battery, incidents, loads, precursors, replay, staging
 from fleetlens.session import prepare_session
 from fleetlens.sources.store import TableStore
 from rows import fault, repair, table, ts
@@ -69,3 +72,34 @@ def test_dead_letters_are_loaded_once(spark, tmp_path):
     again = replay.replay_dead_letters(store, now).collect()
     assert len(again) == 4 and "loaded" not in {r.outcome for r in again}
     assert sorted(r.fault_id for r in loads.read_raw(store, spec).collect()) == ["F1", "F2", "F4"]
+
+
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_code_sequences_are_counted_once_per_history(spark, batch_rows):
+    rng, day = random.Random(batch_rows), dt.timedelta(days=1)
+    start = ts("2024-03-01 00:00:00")
+    # one vehicle has most faults, many at the same time or exactly 30 days apart
+    faults = [
+        fault(f"F{i}", vehicle_id=rng.choice(["busy"] * 4 + ["calm"]), fault_code=rng.choice(["A", "B", "C", "a", None]),
+              severity=rng.choice(["critical", "low"]), occurred_at=None if i == 0 else start + rng.randrange(0, 400, 5) * day)
+        for i in range(120)
+    ]
+    known = [f for f in faults if f["fault_code"] and f["occurred_at"]]
+    after, critical = Counter(), Counter()
+    for f in known:
+        history = [(e["occurred_at"], e["fault_code"]) for e in known
+                   if e["vehicle_id"] == f["vehicle_id"] and f["occurred_at"] - 30 * day <= e["occurred_at"] < f["occurred_at"]]
+        held = {tuple(c for _, c in chain) for size in (2, 3) for chain in product(history, repeat=size)
+                if all(x[0] < y[0] for x, y in zip(chain, chain[1:]))}
+        after.update(held)
+        critical.update(held if f["severity"] == "critical" else ())
+    n_critical = sum(f["severity"] == "critical" for f in known)
+    expected = {s: (n, critical[s]) for s, n in after.items() if critical[s] >= 1 and critical[s] * len(known) > n * n_critical}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        found = precursors.sequences_before_critical(staging.stg_fault_codes(table(spark, "fault_codes", faults)), min_critical=1).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {tuple(c for c in r[:3] if c): (r.faults_after, r.critical_after) for r in found} == expected
+    assert len(found) == len(expected) > 5 and all(r.lift > 1 for r in found)
+    assert precursors.sequences_before_critical(staging.stg_fault_codes(table(spark, "fault_codes", []))).count() == 0
