@@ -1,24 +1,13 @@
 """Streaming monthly fault counts and anomaly alerts with late, replacing versions.
 
-A fault id can land again with new content (for example resolved turned
-true), so counting the stream needs retractions. Spark's streaming state
-keeps each fault's counted version (see ``versions.version_deltas``); every
-micro-batch emits minus/plus delta rows per (vehicle, component, month) key,
-and ``foreachBatch`` appends them to a changelog tagged with the micro-batch's
-epoch. A replayed epoch finds its deltas logged and appends nothing.
-
-The counts at any time are the sums of the deltas per key, so late rows are
-never dropped, and each micro-batch's deltas are exactly the updates it
-emits. The alert stream keeps the same deltas restricted to staged faults and,
-after each micro-batch, rescores only the vehicle-component pairs whose
-monthly counts changed.
+Each micro-batch of landed faults goes through ``foreachBatch`` into the stored counts
+(see ``versions``), where newer versions of a fault take the place of older ones. Late
+rows are never dropped. The alert stream counts staged faults only and, after each
+micro-batch, rescores only the vehicle-component pairs whose monthly counts changed.
 """
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,61 +16,7 @@ from fleetlens.functions.exprs import round_quotient
 from fleetlens.operators import anomaly
 from fleetlens.sources.store import TableStore
 from fleetlens.streaming.ingest import delivery_schema
-from fleetlens.streaming.versions import version_deltas
-
-log = logging.getLogger(__name__)
-
-KEYS = ["vehicle_id", "component", "period_month"]
-MEASURES = ["d_count", "d_critical", "d_resolved", "d_unresolved"]
-
-
-@dataclass(frozen=True)
-class CountSpec:
-    """A changelog of fault-version deltas: its name and which faults count."""
-
-    name: str
-    staged_only: bool  # count only faults with a vehicle and a valid severity
-
-
-DELTAS = T.StructType(
-    [
-        T.StructField("epoch", T.LongType()),
-        T.StructField("vehicle_id", T.StringType()),
-        T.StructField("component", T.StringType()),
-        T.StructField("period_month", T.DateType()),
-        T.StructField("d_count", T.LongType()),
-        T.StructField("d_critical", T.LongType()),
-        T.StructField("d_resolved", T.LongType()),
-        T.StructField("d_unresolved", T.LongType()),
-    ]
-)
-
-
-def record_deltas(store: TableStore, spec: CountSpec, deltas: DataFrame, epoch: int) -> bool:
-    """Append one micro-batch's deltas, summed per key; False if already logged."""
-    logged = store.read(f"{spec.name}_deltas", DELTAS).where(F.col("epoch") == epoch)
-    if logged.limit(1).count():
-        log.info("%s: epoch %d already logged", spec.name, epoch)
-        return False
-    summed = (
-        deltas.groupBy(*KEYS)
-        .agg(*[F.sum(c).alias(c) for c in MEASURES])
-        .where(" OR ".join(f"{c} != 0" for c in MEASURES))
-        .select(F.lit(epoch).cast("long").alias("epoch"), *KEYS, *MEASURES)
-    )
-    store.append(f"{spec.name}_deltas", summed)
-    return True
-
-
-def monthly_counts(store: TableStore, spec: CountSpec) -> DataFrame:
-    """Current counts per (vehicle_id, component, period_month) from the changelog."""
-    sums = store.read(f"{spec.name}_deltas", DELTAS).groupBy(*KEYS).agg(
-        F.sum("d_count").alias("fault_count"),
-        F.sum("d_critical").alias("critical_count"),
-        F.sum("d_resolved").alias("resolved_count"),
-        F.sum("d_unresolved").alias("unresolved_count"),
-    )
-    return sums.where(F.col("fault_count") > 0)
+from fleetlens.streaming.versions import KEYS, FaultCounts
 
 
 def failure_rate_rows(counts: DataFrame) -> DataFrame:
@@ -97,50 +32,39 @@ def failure_rate_rows(counts: DataFrame) -> DataFrame:
     )
 
 
-def _start(spark: SparkSession, deliveries_dir: str, spec: CountSpec, checkpoint: str, handler,
-           max_files_per_trigger=None):
+def _run(spark: SparkSession, deliveries_dir: str, counts: FaultCounts, handler, max_files_per_trigger: int | None) -> None:
+    """Pass all deliveries available now to ``handler``, going on from where the last run ended."""
     reader = spark.readStream.schema(delivery_schema("fault_codes"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (
-        version_deltas(reader.parquet(deliveries_dir), staged_only=spec.staged_only)
+    query = (
+        reader.parquet(deliveries_dir)
         .writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{counts.store.root}/_checkpoints/{counts.name}")
         .trigger(availableNow=True)
         .start()
     )
-
-
-def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-COUNTS = CountSpec("fault_counts", staged_only=False)
-STAGED_COUNTS = CountSpec("staged_counts", staged_only=True)
-
-
 def run_monthly_fault_counts(spark: SparkSession, deliveries_dir: str, store: TableStore,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep monthly fault counts current over all deliveries available now."""
-    query = _start(
-        spark, deliveries_dir, COUNTS, f"{store.root}/_checkpoints/{COUNTS.name}",
-        lambda df, epoch: record_deltas(store, COUNTS, df, epoch), max_files_per_trigger,
+    counts = FaultCounts(store, "fault_counts")
+    _run(spark, deliveries_dir, counts, counts.add, max_files_per_trigger)
+    return failure_rate_rows(counts.monthly())
+
+
+def _alerts_for(counts: FaultCounts, vehicles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Alerts of the given (vehicle_id, component) pairs."""
+    monthly = counts.monthly()
+    # A NULL component is a pair of its own, so it matches null-safely.
+    monthly = monthly.join(
+        pairs, (monthly["vehicle_id"] == pairs["_v"]) & monthly["component"].eqNullSafe(pairs["_c"]), "left_semi"
     )
-    _await(query)
-    return failure_rate_rows(monthly_counts(store, COUNTS))
-
-
-def _alerts_for(spark: SparkSession, store: TableStore, vehicles: DataFrame, pairs: DataFrame | None) -> DataFrame:
-    """Alerts of the given (vehicle_id, component) pairs (all pairs when None)."""
-    counts = monthly_counts(store, STAGED_COUNTS)
-    if pairs is not None:
-        # A NULL component is a pair of its own, so it matches null-safely.
-        counts = counts.join(
-            pairs, (counts["vehicle_id"] == pairs["_v"]) & counts["component"].eqNullSafe(pairs["_c"]), "left_semi"
-        )
-    monthly = counts.join(vehicles, "vehicle_id", "left").select(
+    monthly = monthly.join(vehicles, "vehicle_id", "left").select(
         "vehicle_id",
         "vehicle_model",
         "fleet_id",
@@ -152,18 +76,14 @@ def _alerts_for(spark: SparkSession, store: TableStore, vehicles: DataFrame, pai
     return anomaly.mart_anomaly_alerts(anomaly.fault_zscores(monthly))
 
 
-def rescore_batch(spark: SparkSession, store: TableStore, vehicles: DataFrame, deltas: DataFrame, epoch: int) -> None:
-    """Log a micro-batch's staged-count deltas and rewrite the alerts of changed pairs."""
-    record_deltas(store, STAGED_COUNTS, deltas, epoch)
-    pairs = (
-        store.read(f"{STAGED_COUNTS.name}_deltas", DELTAS)
-        .where(F.col("epoch") == epoch)
-        .select(F.col("vehicle_id").alias("_v"), F.col("component").alias("_c"))
-        .distinct()
-    )
+def rescore_batch(counts: FaultCounts, vehicles: DataFrame, faults: DataFrame, epoch: int) -> None:
+    """Count a micro-batch's staged faults and rewrite the alerts of changed pairs."""
+    store = counts.store
+    counts.add(faults, epoch)
+    pairs = counts.touched(epoch).toDF("_v", "_c")
     store.write_version("changed_pairs", pairs, keep_when_empty=False)
     pairs = store.read("changed_pairs")
-    fresh = _alerts_for(spark, store, vehicles, pairs)
+    fresh = _alerts_for(counts, vehicles, pairs)
     previous = store.read("mart_anomaly_alerts", fresh.schema)
     kept = previous.join(
         pairs, (previous["vehicle_id"] == pairs["_v"]) & previous["component"].eqNullSafe(pairs["_c"]), "left_anti"
@@ -180,9 +100,6 @@ def run_streaming_alerts(spark: SparkSession, deliveries_dir: str, vehicles: Dat
     """
     store.write_version("vehicles", vehicles, keep_when_empty=False)
     dims = store.read("vehicles")
-    query = _start(
-        spark, deliveries_dir, STAGED_COUNTS, f"{store.root}/_checkpoints/{STAGED_COUNTS.name}",
-        lambda df, epoch: rescore_batch(spark, store, dims, df, epoch), max_files_per_trigger,
-    )
-    _await(query)
+    counts = FaultCounts(store, "staged_counts", staged_only=True)
+    _run(spark, deliveries_dir, counts, lambda df, epoch: rescore_batch(counts, dims, df, epoch), max_files_per_trigger)
     return anomaly.mart_anomaly_alerts(store.read("mart_anomaly_alerts"))

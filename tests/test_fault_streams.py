@@ -2,12 +2,14 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 
 from fleetlens.session import prepare_session
 from fleetlens.sources.store import TableStore
 from fleetlens.streaming import matching, snapshots
+from fleetlens.streaming.versions import FaultCounts
 from rows import fault, repair, table
 
 UTC = dt.timezone.utc
@@ -58,3 +60,34 @@ def test_snapshots_do_not_depend_on_where_the_stream_stops(spark, tmp_path):
         expected.add((month, None, len(known), sum(r is True for r in known.values()), sum(r is False for r in known.values()), new, changed))
     for store in stores:
         assert set(map(tuple, snapshots.snapshot_figures(store).collect())) == expected
+
+
+@pytest.mark.parametrize("staged_only", [False, True])
+def test_counts_follow_newer_versions_across_snapshots(spark, tmp_path, staged_only):
+    rng = random.Random(5)
+    landed = [
+        (fault(rng.choice(["F1", "F2", "F3", "F4", None]), vehicle_id=rng.choice(["V1", "V2", None]), component=rng.choice(["hvac", None]),
+               severity=rng.choice(["critical", "low", "odd"]), resolved=rng.choice([True, False, None]),
+               occurred_at=rng.choice([None, "2024-01-15 10:00:00", "2024-02-15 10:00:00"]), landed_at=day(at)))
+        for at in rng.sample(range(100), 42)
+    ]
+    store, known = TableStore(spark, str(tmp_path)), {}
+    for epoch in range(7):
+        batch = landed[6 * epoch : 6 * epoch + 6]
+        rows = table(spark, "fault_codes", batch)
+        for _ in range(2):  # the second time as after a restart
+            FaultCounts(store, "counts", staged_only, snapshot_every=2).add(rows, epoch)
+        for f in batch:
+            if f["fault_id"] not in known or f["landed_at"] > known[f["fault_id"]]["landed_at"]:
+                known[f["fault_id"]] = f
+    expected = {}
+    for f in known.values():
+        if staged_only and (f["vehicle_id"] is None or f["severity"] == "odd"):
+            continue
+        month = f["occurred_at"] and f["occurred_at"].date().replace(day=1)
+        counted = Counter(all=1, critical=f["severity"] == "critical", resolved=f["resolved"] is True, open=f["resolved"] is False)
+        expected.setdefault((f["vehicle_id"], f["component"], month), Counter()).update(counted)
+    counts = FaultCounts(store, "counts", staged_only)
+    found = {tuple(r[:3]): tuple(r[3:]) for r in counts.monthly().collect()}
+    assert found == {k: (c["all"], c["critical"], c["resolved"], c["open"]) for k, c in expected.items()}
+    assert {r.epoch for r in counts.changes().select("epoch").distinct().collect()} < {4, 5, 6}
