@@ -11,6 +11,10 @@ misses none:
 - blocks with too few words are passed over (length filter), and so are pairs
   whose remaining words could not reach the threshold (positional filter).
 
+Many texts use a notice's words for something else, so a pair is confirmed by their
+order: within little more than the notice's length, at least ``threshold`` of all its
+words must stand in the same order as in the notice.
+
 Licence names count as notices that must be contained whole, and are then looked
 up word by word in the blocks found.
 """
@@ -44,8 +48,6 @@ NOTICES = {
     "This is free and unencumbered software released into the public domain": "unlicense",
 }
 THRESHOLD = 0.8
-#: Words that a block adds to the one before, and words that it shares with the next.
-BLOCK, OVERLAP = 64, 32
 
 FOUND = "struct<n_words:bigint,labels:array<string>,places:array<struct<label:string,start:bigint>>,score:double>"
 
@@ -59,18 +61,41 @@ class Template:
     ranked: tuple[int, ...]
     needed: int
     whole: bool
-
-
-def _templates(frequency: dict[bytes, int], threshold: float) -> tuple[dict[bytes, int], list[Template]]:
+    #: Words in the notice's order that confirm it, and the number of words that they may spread over.
+    in_order: int
+    spread: int
+
+    def confirmed(self, block: list[bytes], starts: int) -> bool:
+        """Whether the notice's words stand in order, beginning in the block's first ``starts`` words."""
+        places: dict[bytes, int] = defaultdict(int)
+        for at, word in enumerate(self.words):
+            places[word] |= 1 << at
+        full = (1 << len(self.words)) - 1
+        known = [places.get(word, 0) for word in block]
+        for start in range(min(starts, len(block))):
+            window = [bits for bits in known[start : start + self.spread] if bits] if known[start] else ()
+            if len(window) < self.in_order:
+                continue
+            # the longest common subsequence: one bit per word of the notice, cleared where it grows
+            row = full
+            for bits in window:
+                row = ((row + (row & bits)) | (row & ~bits)) & full
+            if len(self.words) - row.bit_count() >= self.in_order:
+                return True
+        return False
+
+
+def _templates(frequency: dict[bytes, int], threshold: float, notices: dict[str, str]) -> tuple[dict[bytes, int], list[Template]]:
     sources = [(text, label, 1.0, True) for text, label in PHRASES.items()]
-    sources += [(text, label, threshold, False) for text, label in NOTICES.items()]
+    sources += [(text, label, threshold, False) for text, label in notices.items() if plain_words(text.encode())]
     vocabulary = {word for text, *_ in sources for word in plain_words(text.encode())}
     rank = {word: i for i, word in enumerate(sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)))}
     made = []
     for text, label, share, whole in sources:
         words = tuple(plain_words(text.encode()))
         ranked = tuple(sorted({rank[w] for w in words}))
-        made.append(Template(label, words, ranked, math.ceil(share * len(ranked) - 1e-9), whole))
+        needed, in_order = (math.ceil(share * n - 1e-9) for n in (len(ranked), len(words)))
+        made.append(Template(label, words, ranked, needed, whole, in_order, math.ceil(len(words) / share - 1e-9)))
     return rank, made
 
 
@@ -82,9 +107,9 @@ def _word_counts(vocabulary: frozenset[bytes], batches: Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
 
-def word_frequencies(docs: DataFrame, text: str = "text") -> dict[bytes, int]:
+def word_frequencies(docs: DataFrame, text: str | Column = "text", notices: dict[str, str] = NOTICES) -> dict[bytes, int]:
     """How often each word of the templates occurs in all texts; at most one entry per word."""
-    vocabulary = frozenset(_templates({}, THRESHOLD)[0])
+    vocabulary = frozenset(_templates({}, THRESHOLD, notices)[0])
     counted = docs.select(text).mapInArrow(partial(_word_counts, vocabulary), "word binary, n bigint")
     return {bytes(r["word"]): r["n"] for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
 
@@ -92,8 +117,11 @@ def word_frequencies(docs: DataFrame, text: str = "text") -> dict[bytes, int]:
 class Join:
     """Joins the blocks of one text at a time with the templates."""
 
-    def __init__(self, frequency: dict[bytes, int], threshold: float):
-        self.rank, self.templates = _templates(frequency, threshold)
+    def __init__(self, frequency: dict[bytes, int], threshold: float, notices: dict[str, str] = NOTICES):
+        self.rank, self.templates = _templates(frequency, threshold, notices)
+        #: Words that a block shares with the next, so that each notice is whole in one, and words that it adds.
+        self.overlap = max(t.spread for t in self.templates)
+        self.block = 2 * self.overlap
         self.prefix: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for t, template in enumerate(self.templates):
             for place, word in enumerate(template.ranked[: len(template.ranked) - template.needed + 1]):
@@ -112,13 +140,13 @@ class Join:
         return passed
 
     def match(self, text: bytes) -> tuple[int, list[str], list[tuple[str, int]], float]:
-        words = plain_words(text)
-        leads = [i // BLOCK for i, word in enumerate(words) if word in self.leading]
-        reach = [i // BLOCK - 1 for i, word in enumerate(words) if word in self.leading and i % BLOCK < OVERLAP]
+        words, size = plain_words(text), self.block
+        leads = [i for i, word in enumerate(words) if word in self.leading]
+        reach = [i // size - 1 for i in leads if i % size < self.overlap]
         labels, places, score = set(), [], 0.0
-        for b in sorted({*leads, *reach} - {-1}):
-            start = b * BLOCK
-            inside = words[start : start + BLOCK + OVERLAP]
+        for b in sorted({*(i // size for i in leads), *reach} - {-1}):
+            start = b * size
+            inside = words[start : start + size + self.overlap]
             block = sorted({self.rank[w] for w in inside if w in self.rank})
             held = set(block)
             for t in self._candidates(block):
@@ -127,24 +155,30 @@ class Join:
                 if common < template.needed:
                     continue
                 if template.whole:
-                    first, size = template.words[0], len(template.words)
-                    own = [i for i, w in enumerate(inside[:BLOCK]) if w == first and tuple(inside[i : i + size]) == template.words]
+                    first, length = template.words[0], len(template.words)
+                    own = [i for i, w in enumerate(inside[:size]) if w == first and tuple(inside[i : i + length]) == template.words]
                     places += [(template.label, start + i) for i in own]
                     if not own:
                         continue
+                elif not template.confirmed(inside, size):
+                    continue
                 labels.add(template.label)
                 score = max(score, common / len(template.ranked))
         return len(words), sorted(labels), sorted(places, key=lambda p: (p[1], p[0])), score
 
 
-def find_licenses(docs: DataFrame, text: str | Column = "text", *, threshold: float = THRESHOLD, frequency: dict[bytes, int] | None = None) -> Column:
+def find_licenses(
+    docs: DataFrame, text: str | Column = "text", *, threshold: float = THRESHOLD, notices: dict[str, str] = NOTICES,
+    frequency: dict[bytes, int] | None = None,
+) -> Column:
     """A struct column with the licence notices of each text of ``docs``.
 
     Fields: ``n_words``; ``labels`` of all licences found, sorted; ``places``, the
     label and first word of each licence name; ``score``, the largest share of a
     notice's words found in a block, 0 where nothing was found. Null and empty
-    texts have no words and no licences. ``frequency`` ranks the words; by default
+    texts have no words and no licences. ``notices`` maps texts by which licences are
+    given, of any length, to labels. ``frequency`` ranks the words; by default
     they are counted over all of ``docs``. It changes the speed, not the result.
     """
-    counted = word_frequencies(docs) if frequency is None else frequency
-    return per_text(lambda: Join(counted, threshold).match, FOUND)(F.col(text) if isinstance(text, str) else text)
+    counted = word_frequencies(docs, text, notices) if frequency is None else frequency
+    return per_text(lambda: Join(counted, threshold, notices).match, FOUND)(F.col(text) if isinstance(text, str) else text)

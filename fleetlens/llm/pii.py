@@ -4,7 +4,8 @@ Regular expressions propose spans. Validators such as the Luhn checksum of card
 numbers and the mod-97 checksum of IBANs confirm or drop them. What remains has a
 score: how telling its form is by itself, more if a fitting word stands nearby and
 less if a word speaks against it. Spans that score ``MIN_SCORE`` or more are kept.
-Forms that need such a word to be kept are secrets and social security numbers.
+Forms that need such a word to be kept are social security numbers and secrets, unless
+a secret has a form that nothing else has, such as a private key block.
 """
 
 from __future__ import annotations
@@ -112,10 +113,21 @@ class Kind:
     score: float
     words: str
     against: str = r"(?!)"
+    #: Forms of this kind that tell by themselves.
+    telling: str = r"(?!)"
 
 
-#: A JSON web token with all its parts (they start as base64 of ``{"`` does), or any long run.
-_SECRET = r"(?<![A-Za-z0-9+/_-])(?:eyJ[A-Za-z0-9_-]++(?:\.\.?[A-Za-z0-9_-]++){2,3}+|[A-Za-z0-9+/_-]{20,}+)(?![A-Za-z0-9+/_-])"
+#: A private key block, a JSON web token with all its parts (they start as base64 of ``{"`` does), or any long run.
+_SECRET = (
+    r"-----BEGIN (?:(?!PRIVATE)[A-Z0-9]+ )*+PRIVATE KEY(?: BLOCK)?-----[^-]*+(?:-(?!----)[^-]*+)*+-----END (?:(?!PRIVATE)[A-Z0-9]+ )*+PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?<![A-Za-z0-9+/_-])(?:eyJ[A-Za-z0-9_-]++(?:\.\.?[A-Za-z0-9_-]++){2,3}+|[A-Za-z0-9+/_-]{20,}+)(?![A-Za-z0-9+/_-])"
+)
+#: How the keys of widely used services begin, and how long they are.
+_SERVICE_KEYS = (
+    r"-----BEGIN|(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsur]_[A-Za-z0-9]{36}|github_pat_[A-Za-z0-9_]{22,}|glpat-[A-Za-z0-9_-]{20,}"
+    r"|xox[abeoprs]-[0-9]+-[A-Za-z0-9-]{10,}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35}|npm_[A-Za-z0-9]{36}"
+    r"|eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+)(?![A-Za-z0-9])"
+)
 
 #: In the order in which spans with one start are listed.
 KINDS = (
@@ -125,7 +137,7 @@ KINDS = (
     Kind("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), lambda found: 9 <= len(_digits(found)) <= 15, 0.7, "phone|call|tel|mobile|fax"),
     Kind("iban", _ibans, lambda found: True, 0.8, "iban|account|bank"),
     Kind("ssn", _matches(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"), lambda found: True, 0.3, r"\bssn\b|social security"),
-    Kind("secret", _matches(_SECRET), lambda found: re.search("[0-9]", found) is not None, 0.2, "token|secret|passw|api.?key|credential"),
+    Kind("secret", _matches(_SECRET), lambda found: re.search("[0-9]|-----BEGIN", found) is not None, 0.2, "token|secret|passw|api.?key|credential", telling=_SERVICE_KEYS),
 )
 
 
@@ -136,7 +148,7 @@ def _find(text: str) -> list[tuple[str, int, int, float]]:
             if not kind.confirm(text[start:end]):
                 continue
             nearby = f"{text[max(0, start - NEARBY) : start]}\n{text[end : end + NEARBY]}".lower()
-            score = kind.score
+            score = 0.9 if re.search(kind.telling, text[start:end]) else kind.score
             score += RAISE if re.search(kind.words, nearby) else 0
             score -= LOWER if re.search(kind.against, nearby) else 0
             if score >= MIN_SCORE - 1e-9:
